@@ -40,5 +40,8 @@ def band_index(value, edges=None) -> Column:
 
 def band_label(index_col, edges=None) -> Column:
     """Label of a band index (null stays null)."""
-    labels = band_labels(edges)
-    return F.element_at(F.array(*[F.lit(x) for x in labels]), _col(index_col) + F.lit(1))
+    idx = _col(index_col)
+    expr = None
+    for i, label in enumerate(band_labels(edges)):
+        expr = F.when(idx == F.lit(i), F.lit(label)) if expr is None else expr.when(idx == F.lit(i), F.lit(label))
+    return expr
