@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -43,6 +44,12 @@ def _key(row):
                  for v in row)
 
 
+def _key_text(v):
+    if isinstance(v, dt.datetime) and v.time() == dt.time(0):
+        return str(v.date())
+    return str(v)
+
+
 def _close(a, b, rel=1e-9, abs_tol=1e-6):
     if a is None or b is None:
         return a is None and b is None
@@ -69,8 +76,8 @@ def compare(spark_df, sql: str, root: str, key_cols=None, rel=1e-9):
         problems.append(f"row count {len(got)} != {len(exp)}")
     if key_cols:
         idx = [cols.index(k) for k in key_cols]
-        gm = {tuple(str(r[i]) for i in idx): r for r in got}
-        em = {tuple(str(r[i]) for i in idx): r for r in exp}
+        gm = {tuple(_key_text(r[i]) for i in idx): r for r in got}
+        em = {tuple(_key_text(r[i]) for i in idx): r for r in exp}
         for k in list(em)[:100000]:
             if k not in gm:
                 problems.append(f"missing key {k}")
