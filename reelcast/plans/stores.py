@@ -30,7 +30,7 @@ def store_window_frame(current: DataFrame) -> DataFrame:
     return with_window_features(current, "store_id", "sale_date", "sales")
 
 
-def impute_store_features(windowed: DataFrame, exact: bool = True) -> DataFrame:
+def impute_store_features(windowed: DataFrame, exact: bool = True, keep=()) -> DataFrame:
     """Median-fill numeric columns, mode-fill categories, then zero whatever is left; numeric
     columns become double. Fill values are fitted over all stores at once."""
     numeric = CALENDAR_COLUMNS + WINDOW_COLUMNS
@@ -44,7 +44,7 @@ def impute_store_features(windowed: DataFrame, exact: bool = True) -> DataFrame:
     return df.select(F.col("store_id").alias("Store"), F.col("sale_date").alias("Date"),
                      F.col("day_of_week").alias("DayOfWeek"), F.col("month").alias("Month"),
                      F.col("year").alias("Year"), F.col("store_type").alias("StoreType"),
-                     F.col("assortment").alias("Assortment"), *WINDOW_COLUMNS)
+                     F.col("assortment").alias("Assortment"), *WINDOW_COLUMNS, *keep)
 
 
 def _sales(spark, root):
