@@ -49,3 +49,6 @@ FROM d WHERE len(fields) = len(names)
 """
 
 CSV_ROUNDTRIP_SQL = FILM_CLEAN_SQL
+
+# The streamed ingest ends in the same rows as the batch ingest.
+FILM_FEED_INGEST_STREAM_SQL = FILM_FEED_INGEST_SQL

@@ -317,3 +317,6 @@ FROM stages
 """
 
 CSV_ROUNDTRIP_SQL = FILM_CLEAN_SQL
+
+# Profiles kept current from a stream end equal to profiles built in one pass.
+ENTITY_PROFILE_INCREMENTAL_SQL = ENTITY_PROFILE_SQL

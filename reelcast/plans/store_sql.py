@@ -111,3 +111,7 @@ SELECT w.request_id, w.line_no,
 FROM w LEFT JOIN st ON st.request_id = w.request_id LEFT JOIN sa ON sa.request_id = w.request_id
 WINDOW r AS (PARTITION BY w.request_id)
 """
+
+# The streamed versions end in the same rows as the batch jobs.
+STORE_SALES_CURRENT_STREAM_SQL = STORE_SALES_CURRENT_SQL
+REQUEST_FEATURES_STREAM_SQL = REQUEST_FEATURES_SQL

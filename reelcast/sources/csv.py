@@ -100,18 +100,22 @@ class FeedIngest:
     report: DataFrame       # per file: good, blank, repeated, quarantined line counts
 
 
-def ingest_feed_lines(lines: DataFrame, columns=None, na_tokens=None) -> FeedIngest:
+def ingest_feed_lines(lines: DataFrame, columns=None, na_tokens=None,
+                      header_lines: DataFrame | None = None) -> FeedIngest:
     """Parse feed lines into typed rows by each file's own header.
 
     A (file_id, line_no) delivered twice counts once; blank lines are skipped; a line whose
     field count differs from its header's (or whose file has no header line) is quarantined.
     Columns missing from a header are null; blank-named and repeated header columns are not
-    kept; missing-value tokens become null and numbers that do not parse are null.
+    kept; missing-value tokens become null and numbers that do not parse are null. Headers come
+    from ``header_lines`` when given (for lines whose header arrived earlier), else from
+    ``lines`` itself.
     """
     columns = FILM_FEED_COLUMNS if columns is None else columns
     na_tokens = presets.NA_TOKENS if na_tokens is None else na_tokens
     unique = lines.dropDuplicates(["file_id", "line_no"])
-    names = (repaired_header_names(unique).groupBy("file_id")
+    heads = unique if header_lines is None else header_lines
+    names = (repaired_header_names(heads).groupBy("file_id")
              .agg(F.sort_array(F.collect_list(F.struct("position", "name"))).alias("__h"))
              .select("file_id", F.transform("__h", lambda x: x["name"]).alias("__names")))
     body = (unique.where(F.col("line_no") > 1)
