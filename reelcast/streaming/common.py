@@ -17,8 +17,9 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Read Parquet files landing in ``folder`` as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """Read Parquet files landing anywhere under ``folder`` as a stream."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .option("recursiveFileLookup", "true").parquet(folder))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
