@@ -22,14 +22,24 @@ def drop_columns(df: DataFrame, columns) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in drop])
 
 
+def present(df: DataFrame, column: str):
+    """Condition: the column holds a value (not null, and not NaN in floating columns)."""
+    c = F.col(f"`{column}`")
+    dtype = df.schema[column].dataType
+    return c.isNotNull() & ~F.isnan(c) if isinstance(dtype, (DoubleType, FloatType)) else c.isNotNull()
+
+
 def drop_null_subset(df: DataFrame, columns) -> DataFrame:
-    """Keep rows where every listed column is present (NaN counts as missing)."""
-    return df.na.drop(how="any", subset=list(columns))
+    """Keep rows where every listed column is present (NaN counts as missing).
+
+    Written as plain ``IS NOT NULL`` tests so that they reach the Parquet scan as pushed filters.
+    """
+    return df.where(reduce(lambda a, b: a & b, [present(df, c) for c in columns]))
 
 
 def drop_null_any(df: DataFrame) -> DataFrame:
     """Keep rows complete in every column (NaN counts as missing)."""
-    return df.na.drop(how="any")
+    return drop_null_subset(df, df.columns)
 
 
 def duplicate_count(df: DataFrame, exclude=()) -> DataFrame:

@@ -194,11 +194,9 @@ def profile_key_skew(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     Counts are combined map-side; the top-k window runs after a partial per-partition limit,
     so no role's key list is gathered whole into one task.
     """
-    slots = _slots(spark, root)
-    counts = union_all([history_counts(slots.select(steps.role_key(r).alias("key"), "release_date"),
-                                       ["key"], AS_OF, trailing=False)
-                        .select(F.lit(r).alias("role"), "key", F.col("lifetime_count").alias("rows"))
-                        for r in presets.ROLES])
+    rows = steps.role_rows(_slots(spark, root))
+    counts = history_counts(rows, ["role", "key"], AS_OF, trailing=False).select(
+        "role", "key", F.col("lifetime_count").alias("rows"))
     totals = counts.groupBy("role").agg(F.sum("rows").alias("__total"))
     w = Window.partitionBy("role").orderBy(F.col("rows").desc(), F.col("key").asc())
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

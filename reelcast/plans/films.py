@@ -105,13 +105,15 @@ def role_profile(slots: DataFrame, role: str, as_of: dt.date, prefix: str = "")
     return entity_profile(rows, ["key"], as_of, prefix=prefix)
 
 
+def role_rows(slots: DataFrame) -> DataFrame:
+    """One row per film and role: (role, key, film_id, release_date, OpeningDay_adjusted)."""
+    entries = F.array(*[F.struct(F.lit(r).alias("role"), role_key(r).alias("key")) for r in presets.ROLES])
+    return slots.select(F.inline(entries), "film_id", "release_date", "OpeningDay_adjusted")
+
+
 def all_role_profiles(slots: DataFrame, as_of: dt.date) -> DataFrame:
-    """(role, key) and the 12 measures for every role."""
-    frames = [role_profile(slots, r, as_of).select(F.lit(r).alias("role"), "*") for r in presets.ROLES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """(role, key) and the 12 measures for every role, from one pass over the film rows."""
+    return entity_profile(role_rows(slots), ["role", "key"], as_of)
 
 
 def attach_profiles(slots: DataFrame, as_of: dt.date, profile_source: DataFrame | None = None) -> DataFrame:
@@ -122,11 +124,13 @@ def attach_profiles(slots: DataFrame, as_of: dt.date, profile_source: DataFrame
     (the shared '' slot) otherwise.
     """
     source = slots if profile_source is None else profile_source
+    # One row per person and role: persisted so the four joins read one computation.
+    profiles = all_role_profiles(source, as_of).persist()
     out = slots
     for role in presets.ROLES:
-        prof = role_profile(source, role, as_of, prefix=f"{role}_")
+        prof = profiles.where(F.col("role") == role).select(
+            F.col("key").alias(f"__{role}_key"), *[F.col(m).alias(f"{role}_{m}") for m in presets.PROFILE_MEASURES])
         join_col = "director" if role == "dir" else role
-        prof = prof.withColumnRenamed("key", f"__{role}_key")
         out = out.join(prof, out[join_col] == prof[f"__{role}_key"], "inner").drop(f"__{role}_key")
     return out
 

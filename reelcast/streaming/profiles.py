@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DateType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from reelcast import presets
 from reelcast.plans import films as steps
@@ -30,50 +29,53 @@ TOP = max(presets.RECENT_NS)
 COUNT_FIELDS = [f"last_{n}year_count" for n in presets.TRAILING_YEARS] + ["lifetime_count"]
 
 STATE_SCHEMA = StructType([StructField(c, LongType()) for c in COUNT_FIELDS] + [
-    StructField("top_dates", ArrayType(DateType())), StructField("top_ids", ArrayType(LongType())),
+    StructField("top_days", ArrayType(LongType())), StructField("top_ids", ArrayType(LongType())),
     StructField("top_values", ArrayType(DoubleType()))])
 
 PROFILE_SCHEMA = StructType([StructField("role", StringType()), StructField("key", StringType())]
                             + [StructField(m, DoubleType()) for m in presets.MONEY_MEASURES]
                             + [StructField(c, LongType()) for c in COUNT_FIELDS])
 
+EPOCH = dt.date(1970, 1, 1)
+
 
 def role_rows(clean: DataFrame) -> DataFrame:
-    """(role, key, film_id, release_date, OpeningDay_adjusted), one row per film and role."""
-    slots = steps.with_cast_slots(clean)
-    entries = F.array(*[F.struct(F.lit(r).alias("role"), steps.role_key(r).alias("key")) for r in presets.ROLES])
-    return slots.select(F.inline(entries), "film_id", "release_date", "OpeningDay_adjusted")
+    """(role, key, film_id, day, OpeningDay_adjusted), one row per film and role; ``day`` is
+    the release date as days since 1970-01-01."""
+    rows = steps.role_rows(steps.with_cast_slots(clean))
+    return rows.select("role", "key", "film_id",
+                       F.datediff("release_date", F.lit(EPOCH)).cast("long").alias("day"),
+                       "OpeningDay_adjusted")
 
 
 def _profile_updater(as_of: dt.date):
-    bounds = {n: as_of - dt.timedelta(days=365 * n) for n in presets.TRAILING_YEARS}
+    as_of_day = (as_of - EPOCH).days
+    lows = [as_of_day - 365 * n for n in presets.TRAILING_YEARS]
+    names = [f.name for f in PROFILE_SCHEMA.fields]
 
     def update(key, frames, state):
         if state.exists:
             st = state.get
-            counts = {c: int(st[i]) for i, c in enumerate(COUNT_FIELDS)}
-            top = pd.DataFrame({"d": list(st[-3]), "i": list(st[-2]), "v": list(st[-1])})
+            counts = [int(x) for x in st[:len(COUNT_FIELDS)]]
+            days = np.asarray(st[-3], dtype=np.int64)
+            ids = np.asarray(st[-2], dtype=np.int64)
+            vals = np.asarray(st[-1], dtype=np.float64)
         else:
-            counts = {c: 0 for c in COUNT_FIELDS}
-            top = pd.DataFrame({"d": [], "i": [], "v": []})
+            counts = [0] * len(COUNT_FIELDS)
+            days, ids, vals = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64))
         for pdf in frames:
-            d = pd.to_datetime(pdf["release_date"]).dt.date
-            counts["lifetime_count"] += len(pdf)
-            for n, lo in bounds.items():
-                counts[f"last_{n}year_count"] += int(((d > lo) & (d <= as_of)).sum())
-            chunk = pd.DataFrame({"d": d, "i": pdf["film_id"].astype("int64"),
-                                  "v": pdf["OpeningDay_adjusted"].astype("float64")})
-            top = pd.concat([top, chunk], ignore_index=True)
-            top = top.sort_values(["d", "i"], ascending=[False, True], kind="mergesort").head(TOP)
-        top = top.reset_index(drop=True)
-        state.update(tuple(counts[c] for c in COUNT_FIELDS)
-                     + (list(top["d"]), [int(x) for x in top["i"]], [float(x) for x in top["v"]]))
-        vals = top["v"].to_numpy(dtype=np.float64)
-        row = {"role": key[0], "key": key[1], "last_collection": float(vals[0])}
-        for n in presets.RECENT_NS:
-            row[f"last_{n}_mean"] = float(vals[:n].mean())
-        row.update(counts)
-        yield pd.DataFrame([row])[[f.name for f in PROFILE_SCHEMA.fields]]
+            d = pdf["day"].to_numpy(dtype=np.int64)
+            for j, lo in enumerate(lows):
+                counts[j] += int(np.count_nonzero((d > lo) & (d <= as_of_day)))
+            counts[-1] += len(d)
+            days = np.concatenate([days, d])
+            ids = np.concatenate([ids, pdf["film_id"].to_numpy(dtype=np.int64)])
+            vals = np.concatenate([vals, pdf["OpeningDay_adjusted"].to_numpy(dtype=np.float64)])
+            keep = np.lexsort((ids, -days))[:TOP]          # newest first, lower film_id first on ties
+            days, ids, vals = days[keep], ids[keep], vals[keep]
+        state.update(tuple(counts) + (days.tolist(), ids.tolist(), vals.tolist()))
+        row = [key[0], key[1], float(vals[0])] + [float(vals[:n].mean()) for n in presets.RECENT_NS] + counts
+        yield pd.DataFrame([row], columns=names)
 
     return update
 
