@@ -53,3 +53,54 @@ def test_request_stream_writes_each_line_once(spark, tmp_path):
     allrows = [r for d in deliveries for r in d]
     expect = sorted(tuple(r) for r in request_feature_frame(spark.createDataFrame(allrows, REQ)).collect())
     assert got == expect and len(got) == 12 + 40 + 9
+
+
+def test_profile_stream_with_restart_equals_one_pass(spark, tmp_path):
+    from reelcast.plans import films as steps
+    from reelcast.streaming.profiles import current_profiles, stream_profiles
+    from tests.fixtures import FILM_SCHEMA, M, film, film_tables
+
+    rows = [film(i, f"20{10 + i % 14:02d}-0{1 + i % 9}-1{i % 9}", float(i) * M,
+                 ["Ann, Bo", "Ann", "Cy, , Bo", "Bo, Ann, Dee"][i % 4], ["Dee", "Eli, Fay"][i % 2], "Drama")
+            for i in range(1, 41)]
+    _, infl = film_tables(spark)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = spark.createDataFrame([], FILM_SCHEMA).schema
+    for k in range(2):
+        _land(spark, rows[k * 10:(k + 1) * 10], FILM_SCHEMA, landing, f"f{k}")
+    stream_profiles(spark, folder_stream(spark, landing, schema), infl, dt.date(2024, 6, 30), out, ck)
+    for k in range(2, 4):
+        _land(spark, rows[k * 10:(k + 1) * 10], FILM_SCHEMA, landing, f"f{k}")
+    stream_profiles(spark, folder_stream(spark, landing, schema), infl, dt.date(2024, 6, 30), out, ck)
+    got = {(r["role"], r["key"]): tuple(r) for r in current_profiles(spark, out).collect()}
+    films = spark.createDataFrame(rows, FILM_SCHEMA)
+    slots = steps.with_cast_slots(steps.clean_films(films, infl))
+    expect = {(r["role"], r["key"]): tuple(r) for r in steps.all_role_profiles(slots, dt.date(2024, 6, 30)).collect()}
+    assert set(got) == set(expect)
+    for k in expect:
+        for a, b in zip(got[k], expect[k]):
+            assert a == b or abs(a - b) <= 1e-6 * max(1.0, abs(b))
+
+
+def test_feed_stream_header_before_data(spark, tmp_path):
+    from reelcast.sources.csv import ingest_feed_lines
+    from reelcast.streaming.feeds import stream_feed_lines
+
+    # Feed lines made up for the test; file 2's header arrives one batch before its data.
+    lines = [[(1, 1, "catalog_ref,title"), (1, 2, "a,Alpha"), (2, 1, "title,catalog_ref")],
+             [(2, 2, "Beta,b"), (1, 2, "a,Alpha"), (1, 3, "bad")], [(2, 3, "Gamma,c")]]
+    schema = spark.createDataFrame([], LINES).schema
+    landing, base = str(tmp_path / "in"), str(tmp_path / "feed")
+    for k, part in enumerate(lines):
+        _land(spark, part, LINES, landing, f"f{k}")
+        stream_feed_lines(spark, folder_stream(spark, landing, schema), base, f"{base}/ck")
+    got = sorted((r["file_id"], r["line_no"], r["catalog_ref"], r["title"])
+                 for r in read_batches(spark, f"{base}/rows").collect())
+    allrows = spark.createDataFrame([r for p in lines for r in p], LINES)
+    expect = sorted((r["file_id"], r["line_no"], r["catalog_ref"], r["title"])
+                    for r in ingest_feed_lines(allrows).rows.collect())
+    assert got == expect == [(1, 2, "a", "Alpha"), (2, 2, "b", "Beta"), (2, 3, "c", "Gamma")]
+    assert [(r["file_id"], r["line_no"]) for r in read_batches(spark, f"{base}/quarantine").collect()] == [(1, 3)]
+
+
+LINES = "file_id bigint, line_no int, line string"
