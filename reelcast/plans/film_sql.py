@@ -320,3 +320,51 @@ CSV_ROUNDTRIP_SQL = FILM_CLEAN_SQL
 
 # Profiles kept current from a stream end equal to profiles built in one pass.
 ENTITY_PROFILE_INCREMENTAL_SQL = ENTITY_PROFILE_SQL
+
+# The 51 model features (z-scored money measures) and the band label, in model order.
+_COUNTS_IN_MODEL = ([f"{r}_last_{n}year_count" for r in ("cast_1", "cast_2", "cast_3") for n in (2, 3, 5)])
+_MODEL_COLUMNS = (["year_since_release", "month_of_year", "day_of_month"]
+                  + [c for r in ("cast_1", "cast_2", "cast_3")
+                     for c in (f"{r}_last_2year_count", f"{r}_last_3year_count", f"{r}_last_5year_count",
+                               f"{r}_lifetime_count")]
+                  + [f"dir_last_{n}year_count" for n in (2, 3, 5, 10, 20)] + ["dir_lifetime_count"]
+                  + _SCALED
+                  + [f"genre_{g}" for g in ("Action", "Crime", "Comedy", "Drama", "Others")]
+                  + [f"genre_{g}_1" for g in ("Action", "Crime", "Comedy", "Drama", "Others")])
+
+FILM_MODEL_INPUT_SQL = f"""
+WITH a AS ({ATTACHED_SQL}),
+s AS (
+  SELECT a.*,
+    {", ".join(f"({c} - avg({c}) OVER ()) / CASE WHEN stddev_pop({c}) OVER () = 0 THEN 1 ELSE stddev_pop({c}) OVER () END AS z_{c}" for c in _SCALED)},
+    CAST(genre_final = 'Action' AS INTEGER) AS genre_Action, CAST(genre_final = 'Crime' AS INTEGER) AS genre_Crime,
+    CAST(genre_final = 'Comedy' AS INTEGER) AS genre_Comedy, CAST(genre_final = 'Drama' AS INTEGER) AS genre_Drama,
+    CAST(genre_final = 'Others' AS INTEGER) AS genre_Others,
+    CAST(genre_final_2 = 'Action' AS INTEGER) AS genre_Action_1, CAST(genre_final_2 = 'Crime' AS INTEGER) AS genre_Crime_1,
+    CAST(genre_final_2 = 'Comedy' AS INTEGER) AS genre_Comedy_1, CAST(genre_final_2 = 'Drama' AS INTEGER) AS genre_Drama_1,
+    CAST(genre_final_2 = 'Others' AS INTEGER) AS genre_Others_1,
+    CAST({_BAND_INDEX.replace('v', 'OpeningDay_adjusted')} AS INTEGER) AS band_index
+  FROM a)
+SELECT film_id, {", ".join(("z_" + c + " AS " + c) if c in _SCALED else c for c in _MODEL_COLUMNS)},
+  {_BAND_LABEL} AS OpeningDayBins
+FROM s
+"""
+
+# Row count, column count and nulls per column of three tables (NaN counts as null).
+_PROFILED = {
+    "films": ["film_id", "catalog_ref", "source_ref", "title", "release_date", "box_office_opening_day",
+              "box_office_opening_weekend", "cast", "director", "genre", "language", "runtime_min",
+              "trailer_id_1", "trailer_id_3", "trailer_id_4"],
+    "store_sales": ["store_id", "sale_date", "day_of_week", "month", "year", "sales", "customers", "is_open",
+                    "promo", "state_holiday", "school_holiday", "store_type", "assortment", "submitted_at"],
+    "forecast_requests": ["request_id", "line_no", "store_id", "sale_date", "day_of_week", "month", "year",
+                          "store_type", "assortment", "promo", "sales", "sent_at"],
+}
+_FLOATING = {"box_office_opening_day", "box_office_opening_weekend", "sales"}
+
+TABLE_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+    f"CAST(count(*) AS BIGINT) AS rows, CAST({len(cols)} AS INTEGER) AS columns, "
+    f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL{f' OR isnan(\"{c}\")' if c in _FLOATING else ''}) AS BIGINT) AS nulls "
+    f"FROM {t}"
+    for t, cols in _PROFILED.items() for i, c in enumerate(cols))
