@@ -113,3 +113,17 @@ def test_latest_report_wins_and_batches_merge_like_one_pass(spark, tmp_path):
         upsert_batch(spark, path, spark.createDataFrame(part, REPORTS), i, STORE_DAY, REPORT_PREFERENCE)
     merged = {(r[0], r[1]): tuple(r) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, df.columns).collect()}
     assert merged == one
+
+
+def test_compaction_keeps_the_current_rows(spark, tmp_path):
+    from reelcast.operators.latest import compact_current
+    t = dt.datetime(2024, 1, 2, 8)
+    batches = [[(1, D0, 1.0, 1, t)], [(1, D0, 2.0, 1, t + dt.timedelta(hours=1)), (2, D0, 3.0, None, t)]]
+    path = str(tmp_path / "current")
+    for i, b in enumerate(batches):
+        upsert_batch(spark, path, spark.createDataFrame(b, REPORTS), i, STORE_DAY, REPORT_PREFERENCE)
+    cols = ["store_id", "sale_date", "sales", "customers", "submitted_at"]
+    before = sorted(tuple(r) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, cols).collect())
+    compact_current(spark, path, STORE_DAY, REPORT_PREFERENCE, 2)
+    after = sorted(tuple(r) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, cols).collect())
+    assert before == after and len(after) == 2
