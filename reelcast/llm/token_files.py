@@ -152,7 +152,7 @@ def read_token_files(spark: SparkSession, folder: str, shuffle_seed: int | None
                 for group in groups:
                     yield _records(source, group, offsets, sizes, starts, file["width"], shuffle_seed is None)
 
-    parts = files.repartition(F.col("part"))
+    parts = files.repartition(max(1, files.count()))
     return parts.mapInArrow(read, "doc_id long, start long, n_tokens long, token_ids binary")
 
 

@@ -116,8 +116,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     payload_digest (bare base32 SHA-1), payload_bytes (of the full payload, for revisits as well)
     and payload (null for revisits). A response whose payload differs from its digest is an error.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder)
-             .select("path").repartition(F.col("path")))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("path")
+    files = files.repartition(max(1, files.count()))
     kinds = {"page_id": "long", "record_type": "string", "refers_to": "long", "url": "string",
              "payload_digest": "string", "payload_bytes": "long", "payload": "binary"}
 
