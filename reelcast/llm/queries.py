@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.byte_pairs import read_ranks, with_decoded_bytes, with_token_ids
+from reelcast.llm.simhash import near_duplicate_classes
 from reelcast.llm.token_files import read_token_files, write_token_files
 from reelcast.llm.web_archives import read_archives, write_archives
 from reelcast.session import scratch_path
@@ -47,3 +48,8 @@ def web_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_archives(read_table(spark, sf_dir, "pages"), folder, date="2024-06-30T00:00:00Z")
     return read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def simhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document: fingerprints over three words, linked at two bits."""
+    return near_duplicate_classes(read_table(spark, sf_dir, "documents"), distance=2, shingle_words=3)
