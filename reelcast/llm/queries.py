@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.byte_pairs import read_ranks, with_decoded_bytes, with_token_ids
+from reelcast.llm.mixing import mix_report
+from reelcast.llm.pseudonyms import with_pseudonyms
+from reelcast.llm.quality_rules import fit_rules, with_verdict
 from reelcast.llm.simhash import near_duplicate_classes
 from reelcast.llm.token_files import read_token_files, write_token_files
+from reelcast.llm.toxicity import learn_lexicon, with_toxicity
+from reelcast.llm.weak_labels import fit_scorer, with_quality
 from reelcast.llm.web_archives import read_archives, write_archives
 from reelcast.session import scratch_path
 from reelcast.sources.tables import read_table
@@ -53,3 +58,38 @@ def web_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document: fingerprints over three words, linked at two bits."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents"), distance=2, shingle_words=3)
+
+
+def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document and whether it passes the fixed limits and the learned rules."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    trees = fit_rules(docs.join(read_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id"))
+    return with_verdict(docs, trees).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without the fifth of documents held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = with_toxicity(docs, learn_lexicon(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words a mix of all document sources takes of each document."""
+    return mix_report(read_table(spark, sf_dir, "documents"))
+
+
+def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's whole text with personal values replaced, and how many were."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY", "change me"), count="n_pseudonyms")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document by the classifier trained on heuristic votes."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return with_quality(docs, fit_scorer(docs)).select(
+        "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))

@@ -147,3 +147,11 @@ def near_duplicate_classes(docs: DataFrame, distance: int = 2, shingle_words: in
     classes = stored(grouped.join(smallest, "component").select("fingerprint", "component_id"), "simhash")
     return own.join(classes, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, distance: int = 2, shingle_words: int = 3, id_column: str = "doc_id",
+                         text: str = "text") -> DataFrame:
+    """Keep of each near-duplicate class the document with the smallest id; documents without an id stay."""
+    classes = near_duplicate_classes(docs, distance, shingle_words, id_column, text)
+    copies = classes.where("doc_id <> component_id").select(F.col("doc_id").alias("__copy"))
+    return docs.join(copies, F.col(id_column) == F.col("__copy"), "left_anti")
