@@ -18,6 +18,7 @@ from reelcast.llm.mixing import mix_documents
 from reelcast.llm.pseudonyms import with_pseudonyms
 from reelcast.llm.quality_rules import fit_rules, with_verdict
 from reelcast.llm.queries import tokenizer_file
+from reelcast.llm.samples import use_text_batches
 from reelcast.llm.simhash import drop_near_duplicates
 from reelcast.sources.tables import read_table
 
@@ -29,6 +30,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or the rules learned from labelled documents."""
+    use_text_batches(spark)
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
     return with_verdict(docs, fit_rules(docs.join(labels, "doc_id"))).where("kept").select(docs.columns)
 

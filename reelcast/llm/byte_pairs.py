@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.pretokens import MULTIPLIER, encode_texts, gather
 
-# Distinct pre-tokens outside the vocabulary that a worker remembers between batches (about 150 MB).
-REMEMBERED = 700_000
+# Distinct pre-tokens outside the vocabulary that a worker remembers between batches (about 60 MB).
+REMEMBERED = 300_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> bytes:

@@ -15,6 +15,7 @@ from reelcast.llm.byte_pairs import read_ranks, with_decoded_bytes, with_token_i
 from reelcast.llm.mixing import mix_report
 from reelcast.llm.pseudonyms import with_pseudonyms
 from reelcast.llm.quality_rules import fit_rules, with_verdict
+from reelcast.llm.samples import use_text_batches
 from reelcast.llm.simhash import near_duplicate_classes
 from reelcast.llm.token_files import read_token_files, write_token_files
 from reelcast.llm.toxicity import learn_lexicon, with_toxicity
@@ -29,10 +30,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table of documents, with batches for Python workers that suit its long texts."""
+    use_text_batches(spark)
+    return read_table(spark, sf_dir, "documents")
+
+
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode its ids again: token counts and digests of ids and bytes."""
     ranks = read_ranks(spark, tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = with_token_ids(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks).drop("text")
+    encoded = with_token_ids(read_documents(spark, sf_dir).select("doc_id", "text"), ranks).drop("text")
     return with_decoded_bytes(encoded, ranks).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -42,7 +49,7 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write every document's token ids to binary files in id order and read the files back."""
     folder = scratch_path(spark, "token-files")
     tokenizer = read_ranks(spark, tokenizer_file("byte_bpe_50k.json"))
-    write_token_files(read_table(spark, sf_dir, "documents"), folder, tokenizer, end_id=2)
+    write_token_files(read_documents(spark, sf_dir), folder, tokenizer, end_id=2)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
@@ -57,12 +64,12 @@ def web_archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def simhash_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document: fingerprints over three words, linked at two bits."""
-    return near_duplicate_classes(read_table(spark, sf_dir, "documents"), distance=2, shingle_words=3)
+    return near_duplicate_classes(read_documents(spark, sf_dir), distance=2, shingle_words=3)
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Statistics of every document and whether it passes the fixed limits and the learned rules."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     trees = fit_rules(docs.join(read_table(spark, sf_dir, "labels").select("doc_id", "quality"), "doc_id"))
     return with_verdict(docs, trees).drop("text")
 
@@ -70,7 +77,7 @@ def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learned without the fifth of documents held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where(~held_out).select("doc_id", "toxic")
     scored = with_toxicity(docs, learn_lexicon(docs.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
@@ -79,17 +86,17 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of all document sources takes of each document."""
-    return mix_report(read_table(spark, sf_dir, "documents"))
+    return mix_report(read_documents(spark, sf_dir))
 
 
 def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's whole text with personal values replaced, and how many were."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     return with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY", "change me"), count="n_pseudonyms")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document by the classifier trained on heuristic votes."""
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, sf_dir).select("doc_id", "text")
     return with_quality(docs, fit_scorer(docs)).select(
         "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))

@@ -31,7 +31,7 @@ from reelcast.llm.stores import new_file, open_store
 
 MASK = 0xA282EAD8
 HEAD = 12
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 MANIFEST = "part int, width int, n_records long, n_tokens long, n_bytes long"
 
 
