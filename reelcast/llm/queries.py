@@ -17,6 +17,7 @@ from reelcast.llm.pseudonyms import with_pseudonyms
 from reelcast.llm.quality_rules import fit_rules, with_verdict
 from reelcast.llm.samples import use_text_batches
 from reelcast.llm.simhash import near_duplicate_classes
+from reelcast.llm.similar_vectors import link_vectors
 from reelcast.llm.token_files import read_token_files, write_token_files
 from reelcast.llm.toxicity import learn_lexicon, with_toxicity
 from reelcast.llm.weak_labels import fit_scorer, with_quality
@@ -100,3 +101,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
     return with_quality(docs, fit_scorer(docs)).select(
         "doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and classes of all embeddings whose cosine is 0.98 or more within their label."""
+    return link_vectors(read_table(spark, sf_dir, "embeddings"), least=0.98)
