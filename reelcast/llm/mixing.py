@@ -109,7 +109,8 @@ def taken_parts(places: DataFrame, slots: DataFrame, block_words: int = BLOCK_WO
         F.floor(F.col("start") / block_words), last)).alias("block_no"))
     begin = F.greatest(F.col("start"), F.col("block_no") * block_words)
     end = F.least(F.col("start") + F.col("size"), F.col("block_no") * block_words + F.col("words"))
-    return cut.join(slots, ["source_no", "block_no"]).where(end > begin).select(
+    # Spark takes a table of numbered rows for as small as its seed and would send it whole to every task.
+    return cut.join(slots.hint("merge"), ["source_no", "block_no"]).where(end > begin).select(
         "row_id", "shard", "pass_no", (begin - F.col("start")).alias("first"), (end - begin).alias("n"))
 
 

@@ -121,7 +121,7 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
         lowest = points.groupBy("point").agg(F.min("fingerprint").alias("b"), F.count("*").alias("n")).where("n > 1")
     else:
         lowest = crowded.select(F.col("fingerprint").alias("point"), F.col("fingerprint").alias("b"))
-    around = points.join(lowest, "point").where(
+    around = points.join(lowest.hint("merge"), "point").where(
         (F.col("fingerprint") > F.col("b")) & (F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("b"))) <= distance))
     return pairs.union(around.select(F.col("fingerprint").alias("a"), "b"))
 
