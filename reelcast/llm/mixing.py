@@ -22,7 +22,7 @@ MOST_PASSES = 2
 BLOCK_WORDS = 128
 SHARD_BLOCKS = 4096
 ROUNDS = 16
-SLOTS_AT_ONCE = 100_000
+SLOTS_AT_ONCE = 10_000
 
 
 def permuted(x: Column, n: Column, *key: Column) -> Column:
@@ -89,7 +89,9 @@ def draw_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
         (slots - 1).alias("last_slot"), F.when(rest % block_words > 0, rest % block_words).alias("last_words"),
         F.greatest(F.lit(1), F.ceil(F.sum(slots).over(Window.partitionBy()) / shard_blocks)).alias("shards"))
     parts = plan.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("last_slot"), F.lit(SLOTS_AT_ONCE)))
-                        .alias("from")).repartition("source_no", "from")
+                        .alias("from"))
+    # A number of partitions of its own: the few rows here become many.
+    parts = parts.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source_no", "from")
     each = parts.select("*", F.explode(F.sequence(
         "from", F.least(F.col("last_slot"), F.col("from") + SLOTS_AT_ONCE - 1))).alias("slot"))
     pass_no = F.floor(F.col("slot") / F.col("blocks"))
