@@ -84,15 +84,15 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
 
 def members(source, size: int = READ_BYTES) -> Iterator[bytes]:
     """The contents of each gzip member of a stream, decompressed as the stream is read."""
-    unpack, parts, data = zlib.decompressobj(31), [], b""
+    unpack, parts, data, begun = zlib.decompressobj(31), [], b"", False
     while data or (data := source.read(size)):
         parts.append(unpack.decompress(data))
-        data = b""
+        data, begun = b"", True
         if unpack.eof:
             data = unpack.unused_data
             yield b"".join(parts)
-            unpack, parts = zlib.decompressobj(31), []
-    if any(parts):
+            unpack, parts, begun = zlib.decompressobj(31), [], False
+    if begun:
         raise ValueError("the archive ends inside a record")
 
 
