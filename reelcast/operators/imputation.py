@@ -4,15 +4,13 @@ Fitting returns one fill value per column (the only thing gathered on the driver
 a projection with ``coalesce``.
 
 The exact median never buffers a whole column in one place. It is a distributed selection:
-approximate quantiles bracket the middle rank, counts confirm the bracket, and the search
-narrows to the values inside it until few enough remain to sort; each round shrinks the
-candidate set by about ``1 / (4 * rel_error)``.
+approximate quantiles bracket the middle rank, counts tell whether the middle value is one of the
+two or on which side of them it lies, and the search goes on there until few enough values remain to
+sort. Each round leaves out all copies of both values, so repeated values cannot stall it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,26 +40,33 @@ def exact_medians(df: DataFrame, columns, max_candidates: int = 100_000,
 
 
 def _select_middle(vals: DataFrame, n: int, max_candidates: int, rel_error: float) -> float:
-    lo_rank, hi_rank = (n - 1) // 2, n // 2          # 0-based ranks of the middle values
-    offset, size, sub = 0, n, vals
+    middle = _value_at(vals, (n - 1) // 2, n, max_candidates, rel_error)
+    if n % 2:
+        return middle
+    v = F.col("v")
+    row = vals.agg(F.count_if(v <= middle).alias("upto"), F.min(F.when(v > middle, v)).alias("above")).collect()[0]
+    return middle if row["upto"] > n // 2 else (middle + row["above"]) / 2.0
+
+
+def _value_at(vals: DataFrame, rank: int, size: int, max_candidates: int, rel_error: float) -> float:
+    """The value at a 0-based rank; at most ``max_candidates`` values are gathered."""
+    v = F.col("v")
     while size > max_candidates:
-        r1, r2 = lo_rank - offset, hi_rank - offset
-        p1 = max(0.0, r1 / size - 2 * rel_error)
-        p2 = min(1.0, (r2 + 1) / size + 2 * rel_error)
-        lo, hi = sub.approxQuantile("v", [p1, p2], rel_error)
-        stats = sub.agg(F.count_if(F.col("v") < lo).alias("below"),
-                        F.count_if(F.col("v") <= hi).alias("upto")).collect()[0]
-        below, upto = stats["below"], stats["upto"]
-        if below > r1:
-            lo, below = -math.inf, 0
-        if upto <= r2:
-            hi, upto = math.inf, size
-        if below == 0 and upto == size:
-            break                                     # the bracket did not narrow; sort what is left
-        sub = sub.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        offset, size = offset + below, upto - below
-    values = sorted(r["v"] for r in sub.collect())
-    return (values[lo_rank - offset] + values[hi_rank - offset]) / 2.0
+        share = rank / size
+        lo, hi = vals.approxQuantile("v", [max(0.0, share - 2 * rel_error), min(1.0, share + 2 * rel_error)], rel_error)
+        below_lo, upto_lo, below_hi, upto_hi = vals.agg(
+            F.count_if(v < lo), F.count_if(v <= lo), F.count_if(v < hi), F.count_if(v <= hi)).collect()[0]
+        if below_lo <= rank < upto_lo:
+            return lo
+        if below_hi <= rank < upto_hi:
+            return hi
+        if rank < below_lo:
+            vals, size = vals.where(v < lo), below_lo
+        elif rank < below_hi:
+            vals, rank, size = vals.where((v > lo) & (v < hi)), rank - upto_lo, below_hi - upto_lo
+        else:
+            vals, rank, size = vals.where(v > hi), rank - upto_hi, size - upto_hi
+    return sorted(r["v"] for r in vals.collect())[rank]
 
 
 def approx_medians(df: DataFrame, columns, accuracy: int = 10_000) -> dict:

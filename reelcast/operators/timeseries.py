@@ -11,6 +11,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.session import scratch_path
+
 
 def series_window(key: str, order: str, tiebreak=None):
     order_cols = [F.col(order).asc_nulls_last()] + ([F.col(tiebreak).asc_nulls_last()] if tiebreak else [])
@@ -44,14 +46,16 @@ def ranked_order(df: DataFrame, sort_cols, rank_col: str = "rank", partitions: i
 
     A range-partitioned sort spreads the rows over tasks; each row's position is its offset
     within its sorted partition plus the sizes of the partitions before it, whose (one per
-    partition) counts are the only thing gathered. Rows equal in every sort column may take
-    their positions in any order.
+    partition) counts are the only thing gathered. The sorted rows are written once and read for
+    both, because a second sort could cut the partitions at other places. Rows equal in every
+    sort column may take their positions in any order.
     """
-    order = [F.col(c).asc_nulls_last() for c in sort_cols]
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
-    sorted_df = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-                 .withColumn("__pid", F.spark_partition_id())
-                 .withColumn("__mid", F.monotonically_increasing_id()))
+    spark, order = df.sparkSession, [F.col(c).asc_nulls_last() for c in sort_cols]
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "ranked_order")
+    (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).withColumn("__pid", F.spark_partition_id())
+     .withColumn("__mid", F.monotonically_increasing_id()).write.parquet(path))
+    sorted_df = spark.read.parquet(path)
     sizes = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"),
                                            F.min("__mid").alias("__first"))
     # One row per partition: a bounded table, safe to order in one task and broadcast.
@@ -71,6 +75,8 @@ def forward_fill_global(df: DataFrame, key: str, order: str, value: str, out: st
     chunk's last non-null value is carried into the chunks after it through a table with one
     row per chunk, broadcast back. No task ever sees more than one chunk of rows.
     """
+    if df.isEmpty():
+        return df.withColumn(out, F.col(value).cast("double"))
     probs = [i / chunks for i in range(1, chunks)]
     bounds = sorted(set(df.approxQuantile(key, probs, 0.001))) if chunks > 1 else []
     splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]

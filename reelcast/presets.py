@@ -11,19 +11,6 @@ import datetime as dt
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
 
-# Revenue multiplier to present money by release year, 1980 to 2024.
-INFLATION_MULTIPLIERS = {
-    1980: 16.57, 1981: 14.96, 1982: 13.83, 1983: 12.74, 1984: 11.81,
-    1985: 11.02, 1986: 10.32, 1987: 9.44, 1988: 8.72, 1989: 8.04,
-    1990: 7.26, 1991: 6.39, 1992: 5.86, 1993: 5.33, 1994: 4.85,
-    1995: 4.45, 1996: 4.13, 1997: 3.88, 1998: 3.59, 1999: 3.49,
-    2000: 3.37, 2001: 3.26, 2002: 3.14, 2003: 3.03, 2004: 2.86,
-    2005: 2.71, 2006: 2.50, 2007: 2.34, 2008: 2.14, 2009: 2.00,
-    2010: 1.81, 2011: 1.66, 2012: 1.54, 2013: 1.45, 2014: 1.41,
-    2015: 1.37, 2016: 1.33, 2017: 1.28, 2018: 1.23, 2019: 1.20,
-    2020: 1.12, 2021: 1.12, 2022: 1.07, 2023: 1.03, 2024: 1.00,
-}
-
 # Right-closed revenue band edges of the target, in money units (0, 5M, 10M, ... 700M).
 BAND_EDGES = [0, 5_000_000, 10_000_000, 25_000_000, 50_000_000, 75_000_000, 100_000_000,
               150_000_000, 200_000_000, 250_000_000, 300_000_000, 350_000_000, 400_000_000,

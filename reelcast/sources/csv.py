@@ -44,9 +44,9 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 # ---- feed lines --------------------------------------------------------------------------------
 
-# A field after its leading comma: a quoted field (quotes doubled inside) ending at a comma or
-# the end of the line, or else anything up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# A field after its leading comma: up to the next comma outside double quotes. A quote that is never
+# closed is an ordinary character. Possessive quantifiers keep long fields from exhausting the stack.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+")*+(?:"[^,]*+)?)'
 
 
 def clean_line(line) -> Column:

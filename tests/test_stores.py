@@ -127,3 +127,33 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path):
     compact_current(spark, path, STORE_DAY, REPORT_PREFERENCE, 2)
     after = sorted(tuple(r) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, cols).collect())
     assert before == after and len(after) == 2
+
+
+def test_ranks_are_dense_and_in_order_with_all_columns(spark):
+    """Enough rows for range bounds to be sampled, and other columns beside the sort columns."""
+    rows = spark.range(120_000).selectExpr("id", "cast(pmod(xxhash64(id), 700) as int) store", "repeat(cast(id as string), 5) note")
+    ranked = ranked_order(rows, ["store", "id"], partitions=16).toPandas().sort_values("rank")
+    assert ranked["rank"].tolist() == list(range(1, 120_001))
+    assert ranked[["store", "id"]].equals(ranked.sort_values(["store", "id"])[["store", "id"]])
+
+
+def test_median_of_a_column_with_two_values_gathers_no_more_than_the_limit(spark):
+    from reelcast.operators.imputation import exact_medians
+    rows = spark.range(40_000).selectExpr("id % 2 a", "if(id < 20001, 3, 7) b", "id c")
+    assert exact_medians(rows, ["a", "b", "c"], max_candidates=50) == {"a": 0.5, "b": 3.0, "c": 19999.5}
+
+
+def test_null_labels_get_folds_of_their_own(spark):
+    from reelcast.operators.ranking import stratified_folds
+    rows = spark.range(10).selectExpr("id", "if(id < 5, 'x', null) label")
+    folds = stratified_folds(rows, "id", "label", 3, 1).groupBy("label", "fold").count().collect()
+    assert sum(r["count"] for r in folds) == 10 and {r["count"] for r in folds} == {1, 2}
+
+
+def test_long_quoted_fields_and_quotes_inside_fields(spark):
+    from reelcast.sources.csv import split_fields, unquote
+    long = "y, " * 40_000
+    rows = spark.createDataFrame([(f'x,"{long}",z',), ('x,foo "a,b" bar',), ('5" disk,b',)], "line string")
+    fields = [r[0] for r in rows.select(split_fields("line")).collect()]
+    assert fields == [["x", f'"{long}"', "z"], ["x", 'foo "a,b" bar'], ['5" disk', "b"]]
+    assert rows.select(unquote(split_fields("line")[1])).first()[0] == long
