@@ -8,6 +8,7 @@ folder, which is what tests and single-machine runs use.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -73,17 +74,6 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, *parts])
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``reelcast`` importable in Python workers (for jobs that run Python functions in
-    tasks). Zips the installed package once per session into the checkpoint root and adds it
-    with ``addPyFile``; a cluster that installs the package on its executors needs none of it."""
-    if spark.conf.get("reelcast.package.shipped", "false") == "true":
-        return
-    import importlib.util
-    import shutil
-    pkg_dir = os.path.dirname(importlib.util.find_spec("reelcast").origin)
-    local = tempfile.mkdtemp(prefix="reelcast-pkg-")
-    archive = shutil.make_archive(os.path.join(local, "reelcast"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="reelcast")
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set("reelcast.package.shipped", "true")
+def run_path(spark: SparkSession, purpose: str, *inputs) -> str:
+    """The folder of a job for these inputs, the same in every session, so that a later call can go on."""
+    return stable_path(spark, purpose, hashlib.sha1("|".join(map(str, inputs)).encode()).hexdigest()[:16])

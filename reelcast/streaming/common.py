@@ -9,11 +9,12 @@ from reelcast.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read the files of a named table under ``root`` as a stream (``files_per_batch`` new files
-    per micro-batch); the schema is the table's own."""
+    """Read a named table under ``root``, one file or a folder of them, as a stream
+    (``files_per_batch`` new files per micro-batch); the schema is the table's own."""
     schema = spark.read.parquet(table_path(root, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .option("maxFilesPerTrigger", files_per_batch).parquet(root))
+    # Spark streams a single file only if its path is written as a pattern.
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(table_path(root, f"{{{name}}}")))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, files_per_batch: int = 1) -> DataFrame:
@@ -29,10 +30,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batch folders of a sink, without the batch_id column unless ``schema`` names it."""
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(f"{path}/batch_id=*")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def run_until_caught_up(writer, checkpoint: str):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.session import scratch_path
+from reelcast.session import run_path
 from reelcast.sources.csv import ingest_feed_lines
 from reelcast.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
 
@@ -34,6 +34,6 @@ def stream_feed_lines(spark: SparkSession, lines: DataFrame, base: str, checkpoi
 
 def film_feed_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """film_feed_lines read as a stream; the parsed film rows written so far."""
-    base = scratch_path(spark, "film_feed_ingest_stream")
+    base = run_path(spark, "film_feed_ingest_stream", root)
     stream_feed_lines(spark, table_stream(spark, root, "film_feed_lines"), base, f"{base}/checkpoint")
     return read_batches(spark, f"{base}/rows").drop("batch_id")

@@ -1,109 +1,84 @@
 """Person profiles kept current as film rows arrive.
 
-Each arriving micro-batch passes the film cleaning steps, is turned into one row per (role,
-key), and updates per-key state: the lifetime and trailing counts and the ten most recent
-(date, film_id, value) entries, which is all the twelve measures need. State is bounded per key
-whatever its number of films, and the rows of one key reach the update function in Arrow
-batches, so even the shared empty billing slot is folded in with bounded memory.
+Each arriving micro-batch passes the film cleaning steps and is reduced to one row per (role, key):
+the trailing and lifetime counts and the ten most recent films, which is all that the twelve measures
+need. Only these rows are merged with the stored ones of the same keys. Counts are combined before
+the shuffle and each task passes on ten films of a key at most, so the shared empty billing slot costs
+no more than any other key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from reelcast import presets
+from reelcast.operators.profiles import history_counts, top_n_per_group
 from reelcast.plans import films as steps
-from reelcast.session import scratch_path, ship_package
+from reelcast.session import run_path
 from reelcast.sources.tables import read_table
 from reelcast.streaming.common import (latest_batch_rows, read_batches, run_until_caught_up,
                                        table_stream, write_batch)
 
+KEYS = ["role", "key"]
 TOP = max(presets.RECENT_NS)
-COUNT_FIELDS = [f"last_{n}year_count" for n in presets.TRAILING_YEARS] + ["lifetime_count"]
-
-STATE_SCHEMA = StructType([StructField(c, LongType()) for c in COUNT_FIELDS] + [
-    StructField("top_days", ArrayType(LongType())), StructField("top_ids", ArrayType(LongType())),
-    StructField("top_values", ArrayType(DoubleType()))])
-
-PROFILE_SCHEMA = StructType([StructField("role", StringType()), StructField("key", StringType())]
-                            + [StructField(m, DoubleType()) for m in presets.MONEY_MEASURES]
-                            + [StructField(c, LongType()) for c in COUNT_FIELDS])
-
-EPOCH = dt.date(1970, 1, 1)
-
-
-def role_rows(clean: DataFrame) -> DataFrame:
-    """(role, key, film_id, day, OpeningDay_adjusted), one row per film and role; ``day`` is
-    the release date as days since 1970-01-01."""
-    rows = steps.role_rows(steps.with_cast_slots(clean))
-    return rows.select("role", "key", "film_id",
-                       F.datediff("release_date", F.lit(EPOCH)).cast("long").alias("day"),
-                       "OpeningDay_adjusted")
-
-
-def _profile_updater(as_of: dt.date):
-    as_of_day = (as_of - EPOCH).days
-    lows = [as_of_day - 365 * n for n in presets.TRAILING_YEARS]
-    names = [f.name for f in PROFILE_SCHEMA.fields]
-
-    def update(key, frames, state):
-        if state.exists:
-            st = state.get
-            counts = [int(x) for x in st[:len(COUNT_FIELDS)]]
-            days = np.asarray(st[-3], dtype=np.int64)
-            ids = np.asarray(st[-2], dtype=np.int64)
-            vals = np.asarray(st[-1], dtype=np.float64)
-        else:
-            counts = [0] * len(COUNT_FIELDS)
-            days, ids, vals = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64))
-        for pdf in frames:
-            d = pdf["day"].to_numpy(dtype=np.int64)
-            for j, lo in enumerate(lows):
-                counts[j] += int(np.count_nonzero((d > lo) & (d <= as_of_day)))
-            counts[-1] += len(d)
-            days = np.concatenate([days, d])
-            ids = np.concatenate([ids, pdf["film_id"].to_numpy(dtype=np.int64)])
-            vals = np.concatenate([vals, pdf["OpeningDay_adjusted"].to_numpy(dtype=np.float64)])
-            keep = np.lexsort((ids, -days))[:TOP]          # newest first, lower film_id first on ties
-            days, ids, vals = days[keep], ids[keep], vals[keep]
-        state.update(tuple(counts) + (days.tolist(), ids.tolist(), vals.tolist()))
-        row = [key[0], key[1], float(vals[0])] + [float(vals[:n].mean()) for n in presets.RECENT_NS] + counts
-        yield pd.DataFrame([row], columns=names)
-
-    return update
+COUNTS = [f"last_{n}year_count" for n in presets.TRAILING_YEARS] + ["lifetime_count"]
+
+
+def profile_state(rows: DataFrame, as_of: dt.date) -> DataFrame:
+    """Counts and ``newest`` (the most recent films, newest first) of each key in ``rows``."""
+    # Entries sort by age, then by film_id, as recency does.
+    entry = F.struct(F.datediff(F.lit(as_of), "release_date").alias("age"), "film_id",
+                     F.col("OpeningDay_adjusted").alias("value"))
+    newest = top_n_per_group(rows, KEYS, TOP).groupBy(*KEYS).agg(F.array_sort(F.collect_list(entry)).alias("newest"))
+    return newest.join(history_counts(rows, KEYS, as_of), KEYS).select(*KEYS, "newest", *COUNTS)
+
+
+def merged_state(before: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The state of the keys in ``arrived`` after their stored state took up the new films."""
+    touched = before.join(arrived.select(*KEYS), KEYS, "left_semi").select(*arrived.columns)
+    newest = F.slice(F.array_sort(F.flatten(F.collect_list("newest"))), 1, TOP)
+    return touched.union(arrived).groupBy(*KEYS).agg(newest.alias("newest"), *[F.sum(c).alias(c) for c in COUNTS])
 
 
 def stream_profiles(spark: SparkSession, films: DataFrame, inflation: DataFrame, as_of: dt.date,
                     output: str, checkpoint: str):
-    """Update the profiles of the keys each micro-batch touches; changed profiles are written
-    per batch, and the latest row of each key is the current profile."""
-    ship_package(spark)
-    rows = role_rows(steps.clean_films(films, inflation))
-    updated = rows.groupBy("role", "key").applyInPandasWithState(
-        _profile_updater(as_of), PROFILE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    """Update the profiles of the keys each micro-batch touches.
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+    Their new state is written per batch, and the latest row of each key is the current one. A batch
+    that is repeated after a failure starts from the batches before it, so no film counts twice.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = steps.role_rows(steps.with_cast_slots(steps.clean_films(batch, inflation))).persist()
+        state = profile_state(rows, as_of)
+        if batch_id:
+            stored = read_batches(spark, output).where(F.col("batch_id") < batch_id)
+            state = merged_state(latest_batch_rows(stored, KEYS), state)
+        write_batch(state, output, batch_id)
+        rows.unpersist()
 
-    return run_until_caught_up(updated.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    return run_until_caught_up(films.writeStream.foreachBatch(merge), checkpoint)
 
 
 def current_profiles(spark: SparkSession, output: str) -> DataFrame:
     """The current profile of each (role, key), columns in the profile order."""
-    latest = latest_batch_rows(read_batches(spark, output), ["role", "key"])
-    return latest.select("role", "key", *presets.PROFILE_MEASURES)
+    state = latest_batch_rows(read_batches(spark, output), KEYS)
+    values = F.col("newest.value")
+
+    def mean(n: int):
+        recent = F.slice(values, 1, n)
+        return F.aggregate(recent, F.lit(0.0), lambda total, v: total + v) / F.size(recent)
+
+    return state.select(*KEYS, values[0].alias("last_collection"),
+                        *[mean(n).alias(f"last_{n}_mean") for n in presets.RECENT_NS], *COUNTS)
 
 
 def entity_profile_incremental(spark: SparkSession, root: str, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """films read as a stream and folded into per-key profile state; the current profiles."""
-    base = scratch_path(spark, "entity_profile_incremental")
+    """films read as a stream and folded into stored profiles; the current profiles. A later call goes on
+    where this one stopped."""
+    base = run_path(spark, "entity_profile_incremental", root, as_of)
     stream_profiles(spark, table_stream(spark, root, "films"), read_table(spark, root, "inflation_multipliers"),
                     as_of, f"{base}/out", f"{base}/checkpoint")
     return current_profiles(spark, f"{base}/out")

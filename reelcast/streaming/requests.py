@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.plans.stores import request_feature_frame
-from reelcast.session import scratch_path
+from reelcast.session import run_path
 from reelcast.streaming.common import read_batches, run_until_caught_up, table_stream, write_batch
 
 
@@ -25,6 +25,6 @@ def stream_request_features(spark: SparkSession, requests: DataFrame, output: st
 
 def request_features_stream(spark: SparkSession, root: str) -> DataFrame:
     """forecast_requests read as a stream; the feature rows written so far."""
-    base = scratch_path(spark, "request_features_stream")
+    base = run_path(spark, "request_features_stream", root)
     stream_request_features(spark, table_stream(spark, root, "forecast_requests"), f"{base}/out", f"{base}/checkpoint")
     return read_batches(spark, f"{base}/out").drop("batch_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.operators.latest import read_current, upsert_batch
 from reelcast.plans.stores import REPORT_PREFERENCE, STORE_DAY
-from reelcast.session import scratch_path
+from reelcast.session import run_path
 from reelcast.streaming.common import run_until_caught_up, table_stream
 
 
@@ -29,6 +29,6 @@ def current_table(spark: SparkSession, table: str, columns) -> DataFrame:
 def store_sales_current_stream(spark: SparkSession, root: str) -> DataFrame:
     """store_sales read as a stream and upserted into a current table; the table afterwards."""
     reports = table_stream(spark, root, "store_sales")
-    base = scratch_path(spark, "store_sales_current_stream")
+    base = run_path(spark, "store_sales_current_stream", root)
     upsert_store_reports(spark, reports, f"{base}/table", f"{base}/checkpoint")
     return current_table(spark, f"{base}/table", reports.columns)

@@ -1,6 +1,7 @@
 """Streams fed in several files, stopped and restarted, end equal to the batch jobs."""
 
 import datetime as dt
+import shutil
 
 from reelcast.plans.stores import current_store_days, request_feature_frame
 from reelcast.streaming.common import folder_stream, read_batches
@@ -82,6 +83,42 @@ def test_profile_stream_with_restart_equals_one_pass(spark, tmp_path):
             assert a == b or abs(a - b) <= 1e-6 * max(1.0, abs(b))
 
 
+def test_repeated_profile_batch_counts_films_once(spark, tmp_path):
+    from reelcast.streaming.profiles import current_profiles, stream_profiles
+    from tests.fixtures import FILMS, FILM_SCHEMA, film_tables
+
+    _, infl = film_tables(spark)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), tmp_path / "ck"
+    schema = spark.createDataFrame([], FILM_SCHEMA).schema
+
+    def profiles():
+        stream_profiles(spark, folder_stream(spark, landing, schema), infl, dt.date(2024, 6, 30), out, str(ck))
+        return sorted(tuple(r) for r in current_profiles(spark, out).collect())
+
+    _land(spark, FILMS[:4], FILM_SCHEMA, landing, "f0")
+    profiles()
+    _land(spark, FILMS[4:], FILM_SCHEMA, landing, "f1")
+    expect = profiles()
+    for name in ("1", ".1.crc"):            # as if the job had stopped before it noted the end of the batch
+        (ck / "commits" / name).unlink()
+    assert profiles() == expect
+
+
+def test_stream_of_a_table_goes_on_where_it_stopped(spark, tmp_path):
+    from reelcast.streaming.store_days import store_sales_current_stream
+
+    t = dt.datetime(2024, 1, 2)
+    one_file, folder = tmp_path / "one", tmp_path / "many"
+    rows = [(i, dt.date(2024, 1, 1), float(i), i, t) for i in range(4)]
+    _land(spark, rows[:2], REPORTS, str(folder), "store_sales.parquet")
+    one_file.mkdir()
+    shutil.copy(next((folder / "store_sales.parquet").glob("part-*")), one_file / "store_sales.parquet")
+    assert {r["store_id"] for r in store_sales_current_stream(spark, str(one_file)).collect()} == {0, 1}
+    assert {r["store_id"] for r in store_sales_current_stream(spark, str(folder)).collect()} == {0, 1}
+    spark.createDataFrame(rows[2:], REPORTS).write.mode("append").parquet(str(folder / "store_sales.parquet"))
+    assert {r["store_id"] for r in store_sales_current_stream(spark, str(folder)).collect()} == {0, 1, 2, 3}
+
+
 def test_feed_stream_header_before_data(spark, tmp_path):
     from reelcast.sources.csv import ingest_feed_lines
     from reelcast.streaming.feeds import stream_feed_lines
