@@ -19,6 +19,7 @@ from reelcast.operators.cleaning import union_all
 from reelcast.operators.profiles import (entity_profile as _entity_profile, history_counts,
                                          recent_values, top_n_per_group as _top_n)
 from reelcast.plans import films as steps
+from reelcast.session import scratch_path
 from reelcast.sources.tables import read_table
 
 AS_OF = presets.DEFAULT_AS_OF
@@ -253,9 +254,13 @@ def standard_scale(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 
 def scaler_statistics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The fitted scaling statistics (column_name, n, mean, std), one row per scaled column."""
+    """The fitted scaling statistics (column_name, n, mean, std), one row per scaled column, stored for
+    later scoring."""
     from reelcast.operators.encoding import fit_standard_scaler
-    return fit_standard_scaler(_attached_money(spark, root, as_of), presets.scaled_columns())
+    path = scratch_path(spark, "scaler_statistics")
+    stats = fit_standard_scaler(_attached_money(spark, root, as_of), presets.scaled_columns())
+    stats.write.parquet(path)
+    return spark.read.schema(stats.schema).parquet(path)
 
 
 # ---- the feature table and what is read from it ----------------------------------------------

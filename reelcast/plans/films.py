@@ -172,15 +172,15 @@ def profiled_films(films: DataFrame, inflation: DataFrame, as_of: dt.date) -> Da
 
 
 def build_film_features(films: DataFrame, inflation: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
-                        ) -> tuple[DataFrame, FilmFeatureState]:
+                        scaler_stats: DataFrame | None = None) -> tuple[DataFrame, FilmFeatureState]:
     """The feature table and its fitted state.
 
     Fits (tier codes, scaling statistics) run over the profiled rows, which are persisted so
-    the joins run once.
+    the joins run once. Given ``scaler_stats``, as saved with a model, are applied instead of new ones.
     """
     attached = with_band(with_tiers(profiled_films(films, inflation, as_of))).persist()
     encoder = fit_label_encoder(attached, TIER_COLUMNS)
-    stats = fit_standard_scaler(attached, presets.scaled_columns())
+    stats = fit_standard_scaler(attached, presets.scaled_columns()) if scaler_stats is None else scaler_stats
     params = scaler_parameters(stats)
     out = apply_label_encoder(attached, encoder)
     out = with_genre_indicators(out)
