@@ -105,10 +105,10 @@ def role_profile(slots: DataFrame, role: str, as_of: dt.date, prefix: str = "")
     return entity_profile(rows, ["key"], as_of, prefix=prefix)
 
 
-def role_rows(slots: DataFrame) -> DataFrame:
-    """One row per film and role: (role, key, film_id, release_date, OpeningDay_adjusted)."""
+def role_rows(slots: DataFrame, columns=("film_id", "release_date", "OpeningDay_adjusted")) -> DataFrame:
+    """One row per film and role: role, key and the given columns."""
     entries = F.array(*[F.struct(F.lit(r).alias("role"), role_key(r).alias("key")) for r in presets.ROLES])
-    return slots.select(F.inline(entries), "film_id", "release_date", "OpeningDay_adjusted")
+    return slots.select(F.inline(entries), *columns)
 
 
 def all_role_profiles(slots: DataFrame, as_of: dt.date) -> DataFrame:

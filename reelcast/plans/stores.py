@@ -30,23 +30,31 @@ def store_window_frame(current: DataFrame) -> DataFrame:
     return with_window_features(current, "store_id", "sale_date", "sales")
 
 
-def impute_store_features(windowed: DataFrame, exact: bool = True, keep=()) -> DataFrame:
-    """Median-fill numeric columns, mode-fill categories, then zero whatever is left; numeric
-    columns become double. Fill values are fitted over all stores at once."""
+def fit_store_fills(windowed: DataFrame, exact: bool = True) -> dict:
+    """What replaces a missing value in each feature column, over all stores at once: the median of
+    numbers, the mode of categories, 0 where a column has no values."""
     numeric = CALENDAR_COLUMNS + WINDOW_COLUMNS
-    df = windowed.withColumns({c: F.col(c).cast("double") for c in numeric})
-    medians = (imputation.exact_medians(df, numeric) if exact
-               else imputation.approx_medians(df, numeric))
-    df = imputation.fill_values(df, medians)
-    df = imputation.fill_values(df, imputation.modes(df, CATEGORY_COLUMNS))
-    df = imputation.fill_constant(df, numeric)
-    df = imputation.fill_values(df, {c: "0" for c in CATEGORY_COLUMNS})
+    medians = (imputation.exact_medians if exact else imputation.approx_medians)(windowed, numeric)
+    modes = imputation.modes(windowed, CATEGORY_COLUMNS)
+    return {c: 0.0 if v is None else float(v) for c, v in medians.items()} | {
+        c: "0" if v is None else v for c, v in modes.items()}
+
+
+def fill_store_features(windowed: DataFrame, fills: dict, keep=()) -> DataFrame:
+    """The nine features with missing values replaced; numeric columns become double."""
+    df = windowed.withColumns({c: F.col(c).cast("double") for c in CALENDAR_COLUMNS + WINDOW_COLUMNS})
+    df = imputation.fill_values(df, fills)
     return df.select(F.col("store_id").alias("Store"), F.col("sale_date").alias("Date"),
                      F.col("day_of_week").alias("DayOfWeek"), F.col("month").alias("Month"),
                      F.col("year").alias("Year"), F.col("store_type").alias("StoreType"),
                      F.col("assortment").alias("Assortment"), *WINDOW_COLUMNS, *keep)
 
 
+def impute_store_features(windowed: DataFrame, exact: bool = True, keep=()) -> DataFrame:
+    """The nine features, filled with medians and modes of the same rows."""
+    return fill_store_features(windowed, fit_store_fills(windowed, exact), keep)
+
+
 def _sales(spark, root):
     return read_table(spark, root, "store_sales")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcast.session import scratch_path
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -12,3 +14,10 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one named table. Column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(root, name))
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows from a new table in the shared folder: later jobs plan a plain scan of it."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
