@@ -109,7 +109,8 @@ def fit_scorer(docs: DataFrame, text: str = "text", id_column: str = "doc_id", m
     good = estimate(patterns, np.array([r["count"] for r in found], float))
     chance = dict(zip(map(tuple, patterns.tolist()), good.tolist()))
     chosen = docs.select(id_column).distinct().orderBy(F.xxhash64(id_column), id_column).limit(max_rows)
-    sample = with_statistics(docs.join(chosen, id_column, "left_semi").select(text), text)
+    # The ids chosen are few enough to broadcast, so that no text moves for the choice.
+    sample = with_statistics(docs.join(F.broadcast(chosen), id_column, "left_semi").select(text), text)
 
     @F.arrow_udf("struct<columns: array<int>, values: array<double>>")
     def features(batch: pa.Array) -> pa.Array:
