@@ -24,4 +24,4 @@ def labelled_sample(labelled: DataFrame, label: str, id_column: str, max_rows: i
     usable = labelled.where(F.col(label).isin(0, 1))
     ids = usable.select(F.col(id_column).alias("__id")).where("__id IS NOT NULL").distinct()
     chosen = ids.orderBy(F.xxhash64("__id"), "__id").limit(max_rows)
-    return usable.join(chosen, F.col(id_column) == F.col("__id"), "left_semi")
+    return usable.join(F.broadcast(chosen), F.col(id_column) == F.col("__id"), "left_semi")
