@@ -34,9 +34,10 @@ LABELLERS = {
     "distinct_share": ((0.25, 1), (0.15, 1)),
 }
 # How a heuristic votes (-1, 0, 1) on good and on poor documents, as far as can be said beforehand, and
-# how much that counts against the corpus. Poor documents differ in kind, so each passes most tests.
+# how many documents that counts for, whatever the size of the corpus. Poor documents differ in kind, so
+# each passes most tests.
 EXPECTED = {True: (0.01, 0.04, 0.95), False: (0.3, 0.1, 0.6)}
-TRUST = 2.0
+EXPECTED_WEIGHT = 50.0
 VOTES = (-1, 0, 1)
 # Buckets of the hashed features, and documents that the scorer is fitted to at most.
 BUCKETS = 1 << 16
@@ -60,16 +61,16 @@ def votes(features: Column) -> Column:
 def estimate(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> np.ndarray:
     """The chance of good quality for each pattern of votes, given how many documents have it.
 
-    Heuristics count as independent given the quality. The first guess takes any vote against a
-    document as a sign of poor quality, which also settles which of the two classes is the good one.
+    Heuristics count as independent given the quality. The first guess weighs the votes by the expected
+    rates, which also settles which of the two classes is the good one.
     """
-    good = np.where((patterns < 0).any(axis=1), 0.1, 0.95)
     cast = np.stack([patterns == v for v in VOTES], axis=2).astype(float)
+    good = 1 / (1 + np.exp(-(cast @ np.log(np.divide(EXPECTED[True], EXPECTED[False]))).sum(axis=1)))
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
         for chance, sign in ((good, 1), (1 - good, -1)):
             weight = chance * counts
-            known = TRUST * counts.sum() * np.array(EXPECTED[sign > 0])
+            known = EXPECTED_WEIGHT * np.array(EXPECTED[sign > 0])
             rates = (np.einsum("p,plv->lv", weight, cast) + known) / (weight.sum() + known.sum())
             odds += sign * (np.einsum("plv,lv->p", cast, np.log(rates)) + np.log((weight.sum() + 0.5) / (counts.sum() + 1)))
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))

@@ -134,3 +134,15 @@ def test_votes_tell_poor_documents_without_labels(spark):
     docs = frame(spark, good + poor)
     rows = weak_labels.with_quality(docs, weak_labels.fit_scorer(docs)).collect()
     assert np.mean([(r.quality_score >= 0.5) == (r.doc_id < len(good)) for r in rows]) > 0.95
+
+
+def test_each_heuristic_gets_the_accuracy_that_it_has():
+    random = np.random.default_rng(2)
+    poor = random.random(20_000) < 0.1
+    against = {True: np.array([0.95, 0.8, 0.6, 0.4, 0.2, 0.05]), False: np.array([0.01, 0.05, 0.02, 0.1, 0.01, 0.05])}
+    cast = np.where(random.random((len(poor), 6)) < np.where(poor[:, None], against[True], against[False]), -1, 1)
+    patterns, counts = np.unique(cast, axis=0, return_counts=True)
+    good = weak_labels.estimate(patterns, counts.astype(float))
+    for kind, chance in ((True, 1 - good), (False, good)):
+        rates = (chance * counts) @ (patterns < 0) / (chance @ counts)
+        assert np.abs(rates - against[kind]).max() < 0.05
