@@ -13,9 +13,13 @@ card      13 to 19 digits, in groups or not, with a right check digit  length, g
 phone     +1 (234) 567-8901, (234) 567-8901, 234-567-8901             country code, form
 national  123-45-6789                                                 form
 address   four octets                                                 being an address
-date      2024-06-30, 30/06/2024, 30.06.2024 of 1800 to 2199          form
+date      2024-06-30, 30/06/2024, 30.06.2024 of 1800 to 2199;         form
+          06/30/2024 where no day/month is valid
 e-mail    name@domain                                                 being an address (at example.com)
 ========  ==========================================================  =================================
+
+Cards are looked for in rows of numbers too. A card's first group has four digits or more, the others but
+the last have three, as they are printed; shorter groups are rows of small figures.
 """
 
 from __future__ import annotations
@@ -30,10 +34,16 @@ ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
 PHONE = r"(?:(?<![\w+])\+\d{1,3} )?(?<!\d)(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{13,19})(?!\d)"
-PRIVATE = "|".join((EMAIL, ADDRESS, DATE, PHONE, NATIONAL, CARD))
+OTHERS = "|".join((EMAIL, ADDRESS, DATE, PHONE, NATIONAL))
+# Numbers in a row, 13 digits or more, none of which starts another form: cards can be anywhere among them.
+NUMBERS = rf"(?<!\d)(?=(?:\d[ -]?+){{13}})\d++(?:[ -](?!{OTHERS})\d++){{0,39}}+"
+PRIVATE = f"{OTHERS}|{NUMBERS}"
+CARD = r"^(?:\d{13,19}|\d{4,12}(?:[ -]\d{3,})*[ -]\d+)$"
+CARD_GROUPS = 6
 # Days from 1800-01-01 to 2199-12-31, as a product of the sizes of a date's two halves.
 DAYS = (773, 189)
+# Two in five days are among the first twelve of a month, so that this many turns always find another.
+TURNS = 60
 
 
 def _digest(size: Column, *parts: Column) -> Column:
@@ -91,7 +101,36 @@ def _card(found: Column, key: Column) -> Column:
         check = F.pmod(-check_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string")
         return _refilled(found, F.concat(new, check))
 
-    return F.when(check_sum(digits) % 10 == 0, F.transform(F.array(body), with_check)[0])
+    return F.transform(F.array(body), with_check)[0]
+
+
+def _is_card(form: Column) -> Column:
+    digits = F.regexp_replace(form, "[^0-9]", "")
+    return F.when(form.rlike(CARD) & F.length(digits).between(13, 19), check_sum(digits) % 10 == 0).otherwise(False)
+
+
+def _cards(found: Column, key: Column) -> Column:
+    """Numbers in a row with the cards among them replaced, and how many were: at each number the longest card."""
+    def replaced(groups: Column) -> Column:
+        def step(done: Column, i: Column) -> Column:
+            forms = F.transform(F.sequence(F.least(F.lit(CARD_GROUPS), F.size(groups) - i + 1), F.lit(1)), lambda k: F.struct(
+                k.alias("k"), F.regexp_replace(F.array_join(F.slice(groups, i, k), ""), "[ -]$", "").alias("form")))
+            cards = F.filter(forms, lambda f: _is_card(f["form"]))
+
+            def added(card: Column) -> Column:
+                end = F.right(F.element_at(groups, (i + card["k"] - 1).cast("int")), F.lit(1))
+                return F.struct(
+                    F.concat(done["text"], _card(card["form"], key), F.when(end.rlike("[ -]"), end).otherwise("")).alias("text"),
+                    (done["n"] + 1).alias("n"), (i + card["k"]).alias("next"))
+
+            kept = F.struct(F.concat(done["text"], F.element_at(groups, i)).alias("text"), done["n"].alias("n"), (i + 1).alias("next"))
+            chosen = F.transform(F.slice(cards, 1, 1), added)
+            return F.when(i < done["next"], done).otherwise(F.coalesce(F.get(chosen, F.lit(0)), kept))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda done: F.struct(done["text"], done["n"]))
+
+    return F.transform(F.array(F.regexp_extract_all(found, F.lit("[0-9]+[ -]?"), F.lit(0))), replaced)[0]
 
 
 def _phone(found: Column, key: Column) -> Column:
@@ -111,15 +150,21 @@ def _address(found: Column, key: Column) -> Column:
 def _date(found: Column, key: Column) -> Column:
     first, sizes = F.to_date(F.lit("1800-01-01")), tuple(F.lit(n).cast("long") for n in DAYS)
 
+    def another(day: Column) -> Column:
+        pair = feistel(F.floor(day / DAYS[1]), day % DAYS[1], sizes, key, "date")
+        return F.transform(F.array(pair), lambda p: F.date_add(first, (p["left"] * DAYS[1] + p["right"]).cast("int")))[0]
+
     def moved(form: str) -> Column:
         day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), first)
-        pair = feistel(F.floor(day / DAYS[1]), day % DAYS[1], sizes, key, "date")
-        new = F.transform(F.array(pair), lambda p: F.date_format(
-            F.date_add(first, (p["left"] * DAYS[1] + p["right"]).cast("int")), form))[0]
-        return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), new)
+        new = another(day)
+        if form.startswith("MM"):
+            # Days up to the 12th would read as day/month, and could equal the pseudonym of such a date.
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(TURNS)), new, lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(
+                another(F.datediff(d, first))))
+        return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(new, form))
 
-    return (F.when(found.contains("-"), moved("yyyy-MM-dd")).when(found.contains("/"), moved("dd/MM/yyyy"))
-            .otherwise(moved("dd.MM.yyyy")))
+    return (F.when(found.contains("-"), moved("yyyy-MM-dd"))
+            .when(found.contains("/"), F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy"))).otherwise(moved("dd.MM.yyyy")))
 
 
 def _email(found: Column, key: Column) -> Column:
@@ -128,14 +173,18 @@ def _email(found: Column, key: Column) -> Column:
 
 
 def pseudonym(found: Column, key: Column) -> Column:
-    """The pseudonym of one match of ``PRIVATE``; null if the value is not valid in its form."""
+    """One match of ``PRIVATE`` as ``text`` with its valid values replaced, and their number ``n``."""
     def is_a(pattern: str) -> Column:
         return found.rlike(f"^(?:{pattern})$")
 
-    return (F.when(found.contains("@"), _email(found, key)).when(is_a(ADDRESS), _address(found, key))
-            .when(is_a(DATE), _date(found, key)).when(is_a(PHONE), _phone(found, key))
-            .when(is_a(NATIONAL), _refilled(found, permuted_digits(F.regexp_replace(found, "-", ""), key, "national")))
-            .otherwise(_card(found, key)))
+    def one(new: Column) -> Column:
+        return F.transform(F.array(new), lambda v: F.struct(
+            F.coalesce(v, found).alias("text"), F.when(v.isNull(), 0).otherwise(1).alias("n")))[0]
+
+    return (F.when(found.contains("@"), one(_email(found, key))).when(is_a(ADDRESS), one(_address(found, key)))
+            .when(is_a(DATE), one(_date(found, key))).when(is_a(PHONE), one(_phone(found, key)))
+            .when(is_a(NATIONAL), one(_refilled(found, permuted_digits(F.regexp_replace(found, "-", ""), key, "national"))))
+            .otherwise(_cards(found, key)))
 
 
 def with_pseudonyms(df: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
@@ -149,9 +198,9 @@ def with_pseudonyms(df: DataFrame, key: str, text: str = "text", count: str | No
     marked = df.withColumn(found, F.when(value.rlike("[0-9@]"), F.regexp_extract_all(value, F.lit(PRIVATE), F.lit(0))))
     marked = marked.withColumn(new, F.transform(found, lambda f: pseudonym(f, secret)))
     pieces = F.split(value, PRIVATE, -1)
-    values = F.zip_with(F.col(new), F.col(found), lambda n, f: F.coalesce(n, f))
+    values = F.col(f"{new}.text")
     joined = F.array_join(F.flatten(F.zip_with(pieces, F.concat(values, F.array(F.lit(""))), lambda p, v: F.array(p, v))), "")
     done = marked.withColumn(text, F.when(F.size(found) > 0, joined).otherwise(value))
     if count:
-        done = done.withColumn(count, F.coalesce(F.size(F.filter(new, lambda n: n.isNotNull())), F.lit(0)))
+        done = done.withColumn(count, F.coalesce(F.aggregate(new, F.lit(0), lambda total, v: total + v["n"]), F.lit(0)))
     return done.drop(found, new)

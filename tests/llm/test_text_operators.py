@@ -118,6 +118,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert len({r.d for r in every.collect()}) == 100
 
 
+def test_cards_in_any_groups_and_dates_by_month_are_replaced(spark):
+    # Card numbers and dates made up for the test.
+    cards = ["3782 822463 10005", "3782-822463-10005", "6304 0000 0000 0000 000", "630400 0000000000000", "4222 222 222 222"]
+    near = ["12 4111 1111 1111 1111 7.5", "2024 4111 1111 1111 1111", "3782 822463 10005 4111 1111 1111 1111"]
+    dates = ["06/30/2024", "12/13/1999"]
+    kept = ["3782 822463 10006", "13/13/2024", "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", "5 12 2024-13-30 17 1234567"]
+    beside = ["77 12345 2024-06-30 2024-07-01", "1234 56 234-567-8901"]
+    texts = [*cards, *near, *dates, *kept, *beside]
+    rows = {texts[r.doc_id]: r for r in pseudonyms.with_pseudonyms(frame(spark, texts), "key", count="n").collect()}
+    assert [rows[t].n for t in texts] == [1] * 5 + [1, 1, 2] + [1] * 2 + [0] * 4 + [2, 1]
+    assert all(re.sub(r"\d", "0", rows[t].text) == re.sub(r"\d", "0", t) for t in texts)
+    assert all(rows[t].text == t for t in kept) and all(rows[t].text != t for t in [*cards, *dates])
+    assert not any("4111" in rows[t].text for t in near) and all(int(rows[t].text[3:5]) > 12 for t in dates)
+
+
 def test_toxic_terms_are_learned_and_found_in_disguise(spark):
     rows = [(i, f"plain words number {i} " + ("you dreadful oaf" if i % 4 == 0 else "you kind soul"), int(i % 4 == 0)) for i in range(200)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
