@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from reelcast.llm.graphs import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
+# A word with the white space after it, and the first one also with what is before it.
+SPACED_WORD = r"(?:\A[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_PASSES = 2
@@ -143,21 +145,38 @@ def mix_report(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIG
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
+def unbroken_runs(parts: DataFrame) -> DataFrame:
+    """Join parts that follow each other in a document, pass and shard: row_id and its ``runs`` in the mix."""
+    own = ["row_id", "pass_no", "shard"]
+    before = Window.partitionBy(own).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    # The words left out before a part are the same for all parts of a run.
+    left_out = F.col("first") - F.coalesce(F.sum("n").over(before), F.lit(0))
+    runs = parts.repartition("row_id").withColumn("left_out", left_out).groupBy(*own, "left_out").agg(
+        F.min("first").alias("first"), F.sum("n").alias("n"))
+    return runs.groupBy("row_id").agg(F.collect_list(F.struct("shard", "pass_no", "first", "n")).alias("runs"))
+
+
 def mix_documents(docs: DataFrame, seed: int = 0, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-                  source: str = "source", text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """The mix itself, as rows with the columns of ``docs``: one per document and pass that takes words of it.
+                  source: str = "source", text: str = "text", id_column: str = "doc_id", shard: str = "shard") -> DataFrame:
+    """The mix itself: the columns of ``docs`` and the output shard, one row per unbroken run of words.
 
-    A text taken whole stays as it is; of others the taken words remain, joined by blanks. Documents
-    that the mix does not reach, and texts without words, are absent.
+    A run is what one pass puts into one shard of a document without a gap, cut from the text with its
+    white space; the runs of a whole pass, in order, make up the text. Each shard lies in one
+    partition, its rows together and shuffled. Documents that the mix does not reach, and texts without
+    words, are absent.
     """
-    name = "__row"
-    rows = _numbered(docs, [F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(name)], source, text, id_column)
+    name, others = "__row", [c for c in docs.columns if c not in (text, shard)]
+    rows = _numbered(docs, [F.struct(*[F.col(f"`{c}`") for c in [*others, text]]).alias(name)], source, text, id_column)
     _, parts = _plan(rows, seed, weights, share)
-    grouped = parts.groupBy("row_id", "pass_no").agg(
-        F.sum("n").alias("taken"), F.sort_array(F.collect_list(F.struct("first", "n"))).alias("parts"))
-    words = F.regexp_extract_all(F.col(f"{name}.`{text}`"), F.lit(WORD), F.lit(0))
-    some = F.array_join(F.flatten(F.transform("parts", lambda p: F.slice(
-        words, (p["first"] + 1).cast("int"), p["n"].cast("int")))), " ")
-    mixed = F.when(F.col("taken") == F.col("size"), F.col(f"{name}.`{text}`")).otherwise(some)
-    return rows.join(grouped, "row_id").select(
-        *[(mixed if c == text else F.col(f"{name}.`{c}`")).alias(c) for c in docs.columns])
+    # The words are bound once for each document, not found again for each run.
+    words = F.array(F.regexp_extract_all(F.col(f"{name}.`{text}`"), F.lit(SPACED_WORD), F.lit(0)))
+    cut = F.transform(words, lambda w: F.transform("runs", lambda r: F.struct(
+        r["shard"].alias("shard"), F.xxhash64(F.lit(seed), "doc_id", r["pass_no"], r["first"]).alias("turn"),
+        F.array_join(F.slice(w, (r["first"] + 1).cast("int"), r["n"].cast("int")), "").alias("text"))))[0]
+    # Other columns leave the row first, so that the whole text is not repeated for each run.
+    mixed = rows.join(unbroken_runs(parts), "row_id").select(
+        *[F.col(f"{name}.`{c}`").alias(f"{name}_{i}") for i, c in enumerate(others)], cut.alias("runs"))
+    dealt = mixed.withColumn("run", F.explode("runs")).drop("runs").select("*", "run.*").drop("run")
+    place = {c: f"{name}_{i}" for i, c in enumerate(others)} | {text: "text"}
+    return dealt.repartition("shard").sortWithinPartitions("shard", "turn").select(
+        *[F.col(place[c]).alias(c) for c in docs.columns if c in place], F.col("shard").alias(shard))

@@ -44,6 +44,22 @@ def test_mix_meets_targets_and_limits(spark):
     assert mixing.mix_report(df.limit(0)).count() == 0
 
 
+def test_the_mix_holds_unbroken_runs_of_the_texts_by_shard(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    monkeypatch.setattr(mixing.draw_slots, "__defaults__", (0, mixing.BLOCK_WORDS, 8))
+    texts = {i: " " + "".join(f"w{i}_{k}" + ("\n\n" if k % 7 == 0 else "  ") for k in range(40 + 90 * (i % 12))) for i in range(60)}
+    df = spark.createDataFrame([(i, "ab"[i % 2], t) for i, t in texts.items()], "doc_id long, source string, text string")
+    rows = mixing.mix_documents(df).withColumn("part", F.spark_partition_id()).toPandas()
+    assert all(r.text in texts[r.doc_id] for r in rows.itertuples())
+    taken = rows.assign(n=rows["text"].str.split().map(len)).groupby("doc_id")["n"].sum()
+    report = mixing.mix_report(df).toPandas().set_index("doc_id")["taken"]
+    assert taken.to_dict() == report[report > 0].to_dict()
+    assert rows["shard"].nunique() > 10 and (rows.groupby("shard")["part"].nunique() == 1).all()
+    assert (rows["shard"] != rows["shard"].shift()).sum() == rows["shard"].nunique()
+    whole = mixing.mix_documents(df.withColumn("source", F.lit("a")), share=1.0).toPandas()
+    assert whole["text"].str.len().sum() == sum(map(len, texts.values()))
+
+
 def test_vector_classes_equal_brute_force(spark):
     random = np.random.default_rng(4)
     centre = random.standard_normal((6, 16))
