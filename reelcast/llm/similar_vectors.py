@@ -25,7 +25,9 @@ BLOCK_ROWS = 2048
 PIVOTS = 2048
 # Pivots nearer than this would cut a group of near copies in two.
 APART = 0.9
-AUDITED = 200
+# Vectors compared with all others: so many without links, with some, and with more than CROWD.
+AUDITED = 400
+CROWD = 100
 SHARD = ["label", "size", "shard"]
 
 
@@ -121,8 +123,21 @@ def _search(vectors: DataFrame, pivots: dict[tuple, np.ndarray], overlap: int, l
 
 
 def audit(vectors: DataFrame, links: DataFrame, least: float) -> float:
-    """The share of true links that ``links`` has, for a sample of vectors compared with all others."""
-    sample = vectors.orderBy(F.xxhash64("rep_id", F.lit(1)), "rep_id").limit(AUDITED).toPandas()
+    """The share of its true links that ``links`` has for a linked vector, on average over a sample.
+
+    Vectors without links, with some and in crowds are sampled apart and weighed by their numbers, so that
+    there are enough linked ones. Crowds have an average of their own, and the lower one counts.
+    """
+    group = F.when(F.col("n_links") == 0, 0).when(F.col("n_links") <= CROWD, 1).otherwise(2)
+    grouped = links.select("rep_id", "n_links", group.alias("group"))
+    sizes = {r["group"]: r["count"] for r in grouped.groupBy("group").count().collect()}
+    chosen = [grouped.where(F.col("group") == g).orderBy(F.xxhash64("rep_id", F.lit(1)), "rep_id").limit(AUDITED).toPandas()
+              for g in sizes]
+    if not chosen:
+        return 1.0
+    asked = pd.concat(chosen).set_index("rep_id")
+    ids = vectors.sparkSession.createDataFrame([(int(i),) for i in asked.index], "rep_id long")
+    sample = vectors.join(F.broadcast(ids), "rep_id", "left_semi").toPandas()
     shared = vectors.sparkSession.sparkContext.broadcast(sample)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,8 +151,12 @@ def audit(vectors: DataFrame, links: DataFrame, least: float) -> float:
                     yield pd.DataFrame({"rep_id": same["rep_id"].to_numpy(), "n": hit @ own["copies"].to_numpy()})
 
     true = vectors.mapInPandas(count, "rep_id long, n long").groupBy("rep_id").agg(F.sum("n").alias("n"))
-    both = true.join(links, "rep_id").agg(F.sum("n"), F.sum(F.least("n", "n_links"))).first()
-    return both[1] / both[0] if both[0] else 1.0
+    asked = asked.join(true.toPandas().set_index("rep_id")["n"])
+    asked["weight"] = asked["group"].map(sizes) / asked["group"].map(asked["group"].value_counts())
+    linked = asked[asked["n"] > 0]
+    share = np.minimum(linked["n"], linked["n_links"]) / linked["n"]
+    crowded = linked["group"] == 2
+    return min([1.0, *[float(np.average(share[own], weights=linked["weight"][own])) for own in (crowded, ~crowded) if own.any()]])
 
 
 def link_vectors(df: DataFrame, least: float = 0.98, overlap: int = 2, least_recall: float = 0.95,

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelcast.llm import mixing, web_archives
-from reelcast.llm.similar_vectors import link_vectors
+from reelcast.llm.similar_vectors import audit, link_vectors
 
 
 def test_archives_return_every_page_and_repeat_no_payload(spark, tmp_path):
@@ -74,3 +74,14 @@ def test_vector_classes_equal_brute_force(spark):
     np.fill_diagonal(close, False)
     assert [got[i].n_links for i in ids] == close.sum(axis=1).tolist()
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in (900, 901, 902, 903))
+
+
+def test_a_crowd_does_not_hide_the_lost_links_of_pairs(spark):
+    random = np.random.default_rng(5)
+    pairs = np.repeat(random.standard_normal((60, 32)), 2, axis=0)
+    vectors = np.concatenate([np.ones((150, 32)), pairs]) + 0.001 * random.standard_normal((270, 32))
+    rows = spark.createDataFrame([(0, v.tolist(), i, 1, 32) for i, v in enumerate(vectors)],
+                                 "label int, vector array<double>, rep_id long, copies long, size int")
+    for lost, recall in ((0, 1.0), (30, 0.75)):
+        found = [(i, 149 if i < 150 else int(i >= 150 + lost)) for i in range(270)]
+        assert audit(rows, spark.createDataFrame(found, "rep_id long, n_links long"), 0.98) == pytest.approx(recall)
