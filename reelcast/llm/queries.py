@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.byte_pairs import read_ranks, with_decoded_bytes, with_token_ids
+from reelcast.llm.graphs import stored
+from reelcast.llm.language_id import fit_languages, with_language
+from reelcast.llm.lexical_search import index_documents, search
 from reelcast.llm.mixing import mix_report
 from reelcast.llm.pseudonyms import with_pseudonyms
 from reelcast.llm.quality_rules import fit_rules, with_verdict
@@ -106,3 +109,17 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Links and classes of all embeddings whose cosine is 0.98 or more within their label."""
     return link_vectors(read_table(spark, sf_dir, "embeddings"), least=0.98)
+
+
+def ranked_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best documents for each benchmark item, from an index of all documents."""
+    index = stored(index_documents(read_documents(spark, sf_dir)), "document-index")
+    return search(index, read_table(spark, sf_dir, "benchmark"), k=20)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, learned without the quarter of documents held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_documents(spark, sf_dir)
+    model = fit_languages(docs.select("doc_id", "text", "lang").where(~held_out))
+    return with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
