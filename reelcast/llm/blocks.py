@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelcast.llm.graphs import stored
+
 
 def packed(df: DataFrame, rows: int, name: str) -> DataFrame:
     """The table in blocks of at most ``rows`` rows of a partition each, as one binary column."""
@@ -32,6 +34,12 @@ def packed(df: DataFrame, rows: int, name: str) -> DataFrame:
     return df.mapInArrow(pack, f"{name} binary")
 
 
+def query_blocks(df: DataFrame, rows: int) -> DataFrame:
+    """Queries in full blocks, as the column ``asked``, written once because every task on the table reads them."""
+    queries = stored(df, "queries")
+    return stored(packed(queries.coalesce(max(1, -(-queries.count() // rows))), rows, "asked"), "queries")
+
+
 def _block(batches: list[pa.RecordBatch], name: str) -> pa.RecordBatch:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batches[0].schema) as out:
@@ -48,7 +56,7 @@ def unpacked(block: pa.Scalar) -> pa.Table:
 def compared(queries: DataFrame, table: DataFrame, compare, schema: str) -> DataFrame:
     """What ``compare(query rows, table rows)`` returns for each pair of blocks, as one table.
 
-    Both sides come from ``packed``, with the columns ``asked`` and ``block``.
+    They come from ``query_blocks`` and from ``packed``, with the column ``block``.
     """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

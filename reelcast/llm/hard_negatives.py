@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.llm.blocks import compared, packed
+from reelcast.llm.blocks import compared, packed, query_blocks
 from reelcast.llm.graphs import stored
 
 ANCHOR_ROWS = 1024
@@ -106,8 +106,7 @@ def _best_of_blocks(k: int, same_label: bool, scale: int) -> Callable[[pa.Table,
 
 def _best_rows(anchors: DataFrame, blocks: DataFrame, k: int, same_label: bool, scale: int) -> DataFrame:
     """For each anchor and slot its k best rows, as ``FOUND``."""
-    asked = stored(packed(anchors, ANCHOR_ROWS, "asked"), "hard-negatives")
-    found = compared(asked, blocks, _best_of_blocks(k, same_label, scale), FOUND)
+    found = compared(query_blocks(anchors, ANCHOR_ROWS), blocks, _best_of_blocks(k, same_label, scale), FOUND)
     order = Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "row_id")
     return found.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= k).distinct()
 

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.llm.blocks import packed, unpacked
+from reelcast.llm.blocks import query_blocks, unpacked
+from reelcast.llm.graphs import stored
 
 # A segment ends at so many documents or so many pairs of document and term (8 bytes each).
 SEGMENT_DOCUMENTS = 50_000
@@ -214,12 +215,12 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, text: str = "text"
     """
     totals = index.agg(F.sum(F.octet_length("lengths") / 8).cast("long").alias("n"), F.sum("n_terms").alias("terms")).first()
     documents, all_terms = totals["n"] or 0, totals["terms"] or 1
-    asked = _query_terms(queries, text, id_column)
+    asked = stored(_query_terms(queries, text, id_column), "queries")
     found_in = (index.select(F.explode(F.arrays_zip("terms", "found_in")).alias("entry")).select("entry.*")
                 .join(asked.select(F.col("term").alias("terms")).distinct(), "terms", "left_semi")
                 .groupBy(F.col("terms").alias("term")).agg(F.sum("found_in").alias("n")))
     weighed = asked.join(found_in, "term").withColumn("weight", rarity(documents, F.col("n")) * F.col("repeats"))
-    blocks = packed(weighed.groupBy("item_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms")), QUERY_ROWS, "asked")
+    blocks = query_blocks(weighed.groupBy("item_id").agg(F.collect_list(F.struct("term", "weight")).alias("terms")), QUERY_ROWS)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
