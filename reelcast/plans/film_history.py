@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -152,4 +151,4 @@ def upcoming_film_forecast(spark: SparkSession, root: str, as_of: dt.date = pres
     model = fit_forest(train, FORECAST_FEATURES, presets.LABEL, setting, seed)
     coming = dated.where((F.col("release_date") > F.lit(as_of)) & F.col("genre").isNotNull())
     return model.transform(forecast_rows(coming, past, ["title", "release_date"])).select(
-        "film_id", "title", "release_date", "prediction", F.array_max(vector_to_array("__prob")).alias("probability"))
+        "film_id", "title", "release_date", "prediction", "probability")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.session import scratch_path
 
@@ -21,3 +23,20 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(spark: SparkSession, folder: str, path: str) -> None:
+    """Make ``path`` the current output of a job; readers keep the earlier one until this row is there."""
+    row = spark.createDataFrame([(path,)], "path string").withColumn("published_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(f"{folder}/published")
+
+
+def published(spark: SparkSession, folder: str) -> str | None:
+    """The path published last in a job's folder; None if there is none."""
+    try:
+        row = spark.read.schema("path string, published_at timestamp").parquet(f"{folder}/published").orderBy(F.desc("published_at")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row and row["path"]
