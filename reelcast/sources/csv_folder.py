@@ -1,7 +1,7 @@
 """A folder of ordinary CSV files whose headers differ, loaded as one table.
 
-Files are read as lines, so that large ones are split over tasks; a line break inside a quoted field
-ends the line. The first line of a file is its header. Columns are matched by their exact name over all
+Large files are split over tasks, and line breaks inside quotes stay in their values. The first record of a file is
+its header. Columns are matched by their exact name over all
 files, and get the narrowest of the types bigint, double and string that holds all their values.
 """
 
@@ -16,6 +16,7 @@ from reelcast import presets
 from reelcast.functions import null_if_token
 from reelcast.session import scratch_path
 from reelcast.sources.csv import clean_line, split_fields, unquote
+from reelcast.sources.csv_records import read_csv_records
 from reelcast.sources.tables import written
 
 INTEGER = r"\A[+-]?[0-9]+\z"
@@ -26,7 +27,7 @@ DECIMAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 class CsvFolder:
     columns: DataFrame      # name, type, files with the column, their good rows, nulls among these
     table: str              # path of the typed table; its first column tells the file
-    quarantine: DataFrame   # file, line, reason: no_header or field_count
+    quarantine: DataFrame   # file, record, line, reason: no_header, field_count or open_quote
 
 
 def unique_names(raw: Column) -> Column:
@@ -45,28 +46,24 @@ def load_csv_folder(spark: SparkSession, folder: str, file_column: str = "file_i
     """Load every CSV file of a folder.
 
     ``file_column`` names the partition column that tells files apart (``file_id=7/...``); without such
-    folders it holds the path. Blank lines are skipped, and lines with another number of fields than their
-    header are quarantined, as are all lines of a file that starts with a blank line. Missing-value tokens
-    become null; nothing is trimmed. A column without values is double. The table is written with
-    case-sensitive names, so a reader of columns that differ only in case needs that setting too.
+    folders it holds the path. Blank records are skipped. Quarantined are records with another number of fields
+    than their header, all records of a file that starts with a blank line, and the lines after a quote that is
+    never closed. Missing-value tokens become null; nothing is trimmed. A column without values is double. The
+    table is written with case-sensitive names, so a reader of columns that differ only in case needs that
+    setting too.
     """
     na_tokens = presets.NA_TOKENS if na_tokens is None else na_tokens
-    text = spark.read.option("lineSep", "\n").text(folder)
-    file = F.col(file_column) if file_column in text.columns else F.col("_metadata.file_path")
-    # Stored once, because the numbers of lines hold for one scan only.
-    lines = written(text.select(file.alias("file"), F.struct(
-        F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("n")).alias("place"),
-        F.col("value").alias("line")), "csv_lines")
-    heads = lines.groupBy("file").agg(F.min("place").alias("head"), F.min_by("line", "place").alias("header"))
-    heads = heads.withColumn("header", clean_line("header")).select(
-        "file", "head", F.when(F.col("header") != "", unique_names(F.transform(split_fields("header"), unquote))).alias("names"))
-    body = (lines.join(heads, "file").where("place > head").withColumn("clean", clean_line("line"))
+    lines, unclosed = read_csv_records(spark, folder, file_column)
+    heads = lines.where("record = 1").withColumn("header", clean_line("line")).select(
+        "file", F.when(F.col("header") != "", unique_names(F.transform(split_fields("header"), unquote))).alias("names"))
+    body = (lines.where("record > 1").join(heads, "file").withColumn("clean", clean_line("line"))
             .where("clean <> ''").withColumn("fields", split_fields("clean")))
     fits = F.coalesce(F.size("fields") == F.size("names"), F.lit(False)) & F.col("names").isNotNull()
     good = body.where(fits).select("file", "names", F.transform(
         "fields", lambda f: null_if_token(unquote(f), na_tokens)).alias("fields"))
-    quarantine = body.where(~fits).select(F.col("file").alias(file_column), "line", F.when(
-        F.col("names").isNull(), "no_header").otherwise("field_count").alias("reason"))
+    quarantine = body.where(~fits).select("file", "record", "line", F.when(
+        F.col("names").isNull(), "no_header").otherwise("field_count").alias("reason")).union(
+        unclosed.withColumn("reason", F.lit("open_quote"))).withColumnRenamed("file", file_column)
 
     value = F.col("value")
     found = good.select(F.inline(F.arrays_zip(F.col("names").alias("name"), F.col("fields").alias("value")))).groupBy("name").agg(
