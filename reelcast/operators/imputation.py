@@ -11,7 +11,9 @@ sort. Each round leaves out all copies of both values, so repeated values cannot
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,53 +22,69 @@ def _present(c: str):
     return v.isNotNull() & ~F.isnan(v.cast("double"))
 
 
-def exact_medians(df: DataFrame, columns, max_candidates: int = 100_000,
-                  rel_error: float = 1e-3) -> dict:
+@dataclass
+class _Search:
+    """Where a column's value of some rank lies: among ``size`` values above ``low`` and below ``high``."""
+
+    rank: int
+    size: int
+    low: float | None = None
+    high: float | None = None
+    found: float | None = None
+
+    def holds(self, v: Column) -> Column:
+        return (F.lit(True) if self.low is None else v > self.low) & (F.lit(True) if self.high is None else v < self.high)
+
+    def narrow(self, a: float, b: float, below_a: int, upto_a: int, below_b: int, upto_b: int) -> None:
+        """Take in how many of the values lie below and up to two of them."""
+        if below_a <= self.rank < upto_a:
+            self.found = a
+        elif below_b <= self.rank < upto_b:
+            self.found = b
+        elif self.rank < below_a:
+            self.high, self.size = a, below_a
+        elif self.rank < below_b:
+            self.low, self.high, self.rank, self.size = a, b, self.rank - upto_a, below_b - upto_a
+        else:
+            self.low, self.rank, self.size = b, self.rank - upto_b, self.size - upto_b
+
+
+def exact_medians(df: DataFrame, columns, max_candidates: int = 100_000, rel_error: float = 1e-3) -> dict:
     """Exact median of each column over its non-null values (mean of the two middle values
-    for an even count); None for a column without values."""
-    columns = list(columns)
+    for an even count); None for a column without values.
+
+    All columns are narrowed down in the same passes, so their number does not change that of the jobs. At most
+    ``max_candidates`` values of a column are gathered.
+    """
+    columns = list(dict.fromkeys(columns))
     if not columns:
         return {}
-    counts = df.agg(*[F.count_if(_present(c)).alias(c) for c in columns]).collect()[0]
-    result = {}
-    for c in columns:
-        n = counts[c]
-        if n == 0:
-            result[c] = None
-            continue
-        vals = df.where(_present(c)).select(F.col(c).cast("double").alias("v"))
-        result[c] = _select_middle(vals, n, max_candidates, rel_error)
-    return result
-
-
-def _select_middle(vals: DataFrame, n: int, max_candidates: int, rel_error: float) -> float:
-    middle = _value_at(vals, (n - 1) // 2, n, max_candidates, rel_error)
-    if n % 2:
-        return middle
-    v = F.col("v")
-    row = vals.agg(F.count_if(v <= middle).alias("upto"), F.min(F.when(v > middle, v)).alias("above")).collect()[0]
-    return middle if row["upto"] > n // 2 else (middle + row["above"]) / 2.0
-
-
-def _value_at(vals: DataFrame, rank: int, size: int, max_candidates: int, rel_error: float) -> float:
-    """The value at a 0-based rank; at most ``max_candidates`` values are gathered."""
-    v = F.col("v")
-    while size > max_candidates:
-        share = rank / size
-        lo, hi = vals.approxQuantile("v", [max(0.0, share - 2 * rel_error), min(1.0, share + 2 * rel_error)], rel_error)
-        below_lo, upto_lo, below_hi, upto_hi = vals.agg(
-            F.count_if(v < lo), F.count_if(v <= lo), F.count_if(v < hi), F.count_if(v <= hi)).collect()[0]
-        if below_lo <= rank < upto_lo:
-            return lo
-        if below_hi <= rank < upto_hi:
-            return hi
-        if rank < below_lo:
-            vals, size = vals.where(v < lo), below_lo
-        elif rank < below_hi:
-            vals, rank, size = vals.where((v > lo) & (v < hi)), rank - upto_lo, below_hi - upto_lo
-        else:
-            vals, rank, size = vals.where(v > hi), rank - upto_hi, size - upto_hi
-    return sorted(r["v"] for r in vals.collect())[rank]
+    values = {c: F.when(_present(c), F.col(c).cast("double")) for c in columns}
+    counts = dict(zip(columns, df.agg(*[F.count(v) for v in values.values()]).first()))
+    searches = {c: _Search((n - 1) // 2, n) for c, n in counts.items() if n}
+    while wide := {c: s for c, s in searches.items() if s.found is None and s.size > max_candidates}:
+        shares = [[min(1.0, max(0.0, s.rank / s.size + side * rel_error)) for side in (-2, 2)] for s in wide.values()]
+        near = df.agg(*[F.percentile_approx(F.when(s.holds(values[c]), values[c]), share, round(1 / rel_error))
+                        for (c, s), share in zip(wide.items(), shares)]).first()
+        bounds = [F.count_if(s.holds(values[c]) & (values[c] < x if below else values[c] <= x))
+                  for (c, s), pair in zip(wide.items(), near) for x in pair for below in (True, False)]
+        sums = df.agg(*bounds).first()
+        for i, (s, pair) in enumerate(zip(wide.values(), near)):
+            s.narrow(*pair, *sums[4 * i:4 * i + 4])
+    few = {c: s for c, s in searches.items() if s.found is None}
+    if few:
+        entries = F.array(*[F.struct(F.lit(i).alias("i"), F.when(s.holds(values[c]), values[c]).alias("v")) for i, (c, s) in enumerate(few.items())])
+        rows = df.select(F.explode(entries).alias("e")).select("e.*").where("v IS NOT NULL").toPandas()
+        for i, s in enumerate(few.values()):
+            s.found = float(rows.loc[rows["i"] == i, "v"].sort_values().iloc[s.rank])
+    medians = {c: searches[c].found if c in searches else None for c in columns}
+    if even := [c for c in searches if counts[c] % 2 == 0]:
+        sums = df.agg(*[x for c in even for x in (F.count_if(values[c] <= medians[c]), F.min(F.when(values[c] > medians[c], values[c])))]).first()
+        for i, c in enumerate(even):
+            upto, above = sums[2 * i:2 * i + 2]
+            if upto <= counts[c] // 2:
+                medians[c] = (medians[c] + above) / 2.0
+    return medians
 
 
 def approx_medians(df: DataFrame, columns, accuracy: int = 10_000) -> dict:

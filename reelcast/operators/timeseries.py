@@ -7,11 +7,13 @@ length of the history, not by the size of the table.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.session import scratch_path
+from reelcast.sources.tables import written
+
+# Rows of a range that one task fills.
+PART_ROWS = 100_000
 
 
 def series_window(key: str, order: str, tiebreak=None):
@@ -41,55 +43,46 @@ def with_window_features(df: DataFrame, key: str = "store_id", order: str = "sal
     return df.withColumns(cols)
 
 
+def _in_sorted_parts(df: DataFrame, sort_cols, parts: int) -> DataFrame:
+    """The rows sorted over ``parts`` ranges of ``sort_cols`` (nulls last), with __part and, ascending in it, __place.
+
+    They are written once and read from there, because a second sort could cut the ranges at other places.
+    """
+    order = [F.col(c).asc_nulls_last() for c in sort_cols]
+    return written(df.repartitionByRange(parts, *order).sortWithinPartitions(*order).withColumns(
+        {"__part": F.spark_partition_id(), "__place": F.monotonically_increasing_id()}), "sorted_rows")
+
+
 def ranked_order(df: DataFrame, sort_cols, rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """All rows with their 1-based position in ascending order of ``sort_cols`` (nulls last).
 
     A range-partitioned sort spreads the rows over tasks; each row's position is its offset
     within its sorted partition plus the sizes of the partitions before it, whose (one per
-    partition) counts are the only thing gathered. The sorted rows are written once and read for
-    both, because a second sort could cut the partitions at other places. Rows equal in every
-    sort column may take their positions in any order.
+    partition) counts are the only thing gathered. Rows equal in every sort column may take their
+    positions in any order.
     """
-    spark, order = df.sparkSession, [F.col(c).asc_nulls_last() for c in sort_cols]
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    path = scratch_path(spark, "ranked_order")
-    (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order).withColumn("__pid", F.spark_partition_id())
-     .withColumn("__mid", F.monotonically_increasing_id()).write.parquet(path))
-    sorted_df = spark.read.parquet(path)
-    sizes = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"),
-                                           F.min("__mid").alias("__first"))
+    sorted_df = _in_sorted_parts(df, sort_cols, partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__first"))
     # One row per partition: a bounded table, safe to order in one task and broadcast.
-    offsets = sizes.select("__pid", "__first", (F.sum("__n").over(
-        Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
-    out = sorted_df.join(F.broadcast(offsets), "__pid")
-    rank = F.coalesce(F.col("__off"), F.lit(0)) + (F.col("__mid") - F.col("__first")) + F.lit(1)
+    offsets = sizes.select("__part", "__first", (F.sum("__n").over(
+        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
+    out = sorted_df.join(F.broadcast(offsets), "__part")
+    rank = F.coalesce(F.col("__off"), F.lit(0)) + (F.col("__place") - F.col("__first")) + F.lit(1)
     return out.select(rank.cast("bigint").alias(rank_col), *df.columns)
 
 
-def forward_fill_global(df: DataFrame, key: str, order: str, value: str, out: str,
-                        chunks: int = 64) -> DataFrame:
+def forward_fill_global(df: DataFrame, key: str, order: str, value: str, out: str, part_rows: int = PART_ROWS) -> DataFrame:
     """Carry the last non-null ``value`` down the table ordered by (key, order), across keys.
 
-    A parallel prefix scan: the key range is cut into ``chunks`` contiguous chunks at
-    approximate quantiles of the key; each chunk is filled with a window in its own task; each
-    chunk's last non-null value is carried into the chunks after it through a table with one
-    row per chunk, broadcast back. No task ever sees more than one chunk of rows.
+    A parallel prefix scan: the table is cut into ranges of (key, order) of about ``part_rows`` rows, so one key can
+    span several tasks and none grows with the table. Each range is filled by itself, and its last
+    non-null value is carried into the ranges after it through a table with one row per range.
     """
-    if df.isEmpty():
-        return df.withColumn(out, F.col(value).cast("double"))
-    probs = [i / chunks for i in range(1, chunks)]
-    bounds = sorted(set(df.approxQuantile(key, probs, 0.001))) if chunks > 1 else []
-    splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
-    keyed = df.withColumn("__key_d", F.col(key).cast("double"))
-    keyed = Bucketizer(splits=splits, inputCol="__key_d", outputCol="__chunk",
-                       handleInvalid="keep").transform(keyed)
-    w = (Window.partitionBy("__chunk").orderBy(F.col(key).asc_nulls_last(), F.col(order).asc_nulls_last())
-         .rowsBetween(Window.unboundedPreceding, 0))
-    filled = keyed.withColumn("__fill", F.last(value, ignorenulls=True).over(w))
-    tails = keyed.groupBy("__chunk").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(key, order))).alias("__tail"))
-    # One row per chunk: bounded by ``chunks``.
-    carry = tails.select("__chunk", F.last("__tail", ignorenulls=True).over(
-        Window.orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
-    res = filled.join(F.broadcast(carry), "__chunk", "left")
-    return res.select(*df.columns, F.coalesce("__fill", "__carry").cast("double").alias(out))
+    parts = _in_sorted_parts(df, [key, order], max(1, -(-df.count() // part_rows)))
+    filled = F.last(value, ignorenulls=True).over(
+        Window.partitionBy("__part").orderBy("__place").rowsBetween(Window.unboundedPreceding, 0))
+    tails = parts.groupBy("__part").agg(F.max(F.when(F.col(value).isNotNull(), F.struct("__place", F.col(value).alias("value")))).alias("tail"))
+    carry = tails.select("__part", F.last("tail.value", ignorenulls=True).over(
+        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__carry"))
+    return parts.withColumn("__fill", filled).join(carry, "__part").select(
+        *df.columns, F.coalesce("__fill", "__carry").cast("double").alias(out))

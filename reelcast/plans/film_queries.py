@@ -7,6 +7,7 @@ that trailing counts and film ages are measured from.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from reelcast.operators.cleaning import union_all
 from reelcast.operators.profiles import (entity_profile as _entity_profile, history_counts,
                                          recent_values, top_n_per_group as _top_n)
 from reelcast.plans import films as steps
-from reelcast.session import scratch_path
-from reelcast.sources.tables import read_table
+from reelcast.session import run_path
+from reelcast.sources.tables import publish, read_table
 
 AS_OF = presets.DEFAULT_AS_OF
 
@@ -254,12 +255,13 @@ def standard_scale(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> Da
 
 
 def scaler_statistics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The fitted scaling statistics (column_name, n, mean, std), one row per scaled column, stored for
-    later scoring."""
+    """The fitted scaling statistics (column_name, n, mean, std), one row per scaled column, published in the
+    folder of these inputs, where later scoring finds them."""
     from reelcast.operators.encoding import fit_standard_scaler
-    path = scratch_path(spark, "scaler_statistics")
     stats = fit_standard_scaler(_attached_money(spark, root, as_of), presets.scaled_columns())
-    stats.write.parquet(path)
+    folder = run_path(spark, "film_scaler_statistics", root, as_of)
+    stats.write.parquet(path := f"{folder}/{uuid.uuid4().hex}")
+    publish(spark, folder, path)
     return spark.read.schema(stats.schema).parquet(path)
 
 

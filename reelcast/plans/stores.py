@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.operators import imputation
-from reelcast.operators.latest import latest_per_key
+from reelcast.operators.latest import latest_per_key, read_current, upsert_batches
 from reelcast.operators.timeseries import (forward_fill_global, ranked_order,
                                            with_window_features)
+from reelcast.session import scratch_path
 from reelcast.sources.tables import read_table
 
 STORE_DAY = ["store_id", "sale_date"]
@@ -60,12 +61,15 @@ def _sales(spark, root):
 
 
 def store_sales_current(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per store and day."""
-    return current_store_days(_sales(spark, root))
+    """One current row per store and day, from a stored table that takes in the reports of each year as a batch."""
+    table = scratch_path(spark, "store_sales_current")
+    reports = _sales(spark, root)
+    upsert_batches(reports.withColumn("batch", F.year("submitted_at")), table, "batch", STORE_DAY, REPORT_PREFERENCE)
+    return read_current(spark, table, STORE_DAY, REPORT_PREFERENCE, reports.columns)
 
 
 def _windowed(spark, root):
-    return store_window_frame(store_sales_current(spark, root))
+    return store_window_frame(current_store_days(_sales(spark, root)))
 
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +94,7 @@ def store_window_features(spark: SparkSession, root: str) -> DataFrame:
 
 def forward_fill(spark: SparkSession, root: str) -> DataFrame:
     """Last present sales value carried down the (store, date) order, across stores."""
-    cur = store_sales_current(spark, root).select(*STORE_DAY, "sales")
+    cur = current_store_days(_sales(spark, root)).select(*STORE_DAY, "sales")
     return forward_fill_global(cur, "store_id", "sale_date", "sales", "sales_filled")
 
 
@@ -108,7 +112,7 @@ def impute_median_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, root: str) -> DataFrame:
     """Store type and assortment with nulls filled by the most frequent value."""
-    df = store_sales_current(spark, root).select(*STORE_DAY, *CATEGORY_COLUMNS).persist()
+    df = current_store_days(_sales(spark, root)).select(*STORE_DAY, *CATEGORY_COLUMNS).persist()
     return imputation.fill_values(df, imputation.modes(df, CATEGORY_COLUMNS))
 
 

@@ -6,7 +6,7 @@ keeps the two apart, and neither side trims blanks.
 
 Feed lines: text delivered one physical line per row (file_id, line_no, line). Fields are split
 at commas outside double quotes with one regular expression per line, JVM-side; headers are
-repaired (blank names become ``Unnamed: <position>``, repeats get ``_1``, ``_2`` ...) and each
+repaired (blank names become ``Unnamed: <position>``, taken ones get the first free number) and each
 data line is checked against its own file's header width, the mismatches quarantined.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast import presets
@@ -69,20 +69,24 @@ def unquote(field) -> Column:
         .otherwise(c)
 
 
+def unique_names(raw: Column) -> Column:
+    """Usable names of a header: blank ones tell their position, taken ones get the first free number."""
+    named = F.transform(raw, lambda name, i: F.when(name == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(name))
+
+    def add(taken: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size(taken) + 1), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        free = F.filter(F.concat(F.array(name), numbered), lambda n: ~F.array_contains(taken, n))
+        return F.concat(taken, F.array(F.get(free, F.lit(0))))
+
+    return F.aggregate(named, F.array().cast("array<string>"), add)
+
+
 def repaired_header_names(lines: DataFrame) -> DataFrame:
     """file_id, position (0-based), raw_name, name for the header (line 1) of every file."""
-    heads = (lines.where(F.col("line_no") == 1)
-             .dropDuplicates(["file_id", "line_no"])
-             .select("file_id", F.posexplode(split_fields(clean_line("line"))).alias("position", "raw"))
-             .select("file_id", F.col("position").cast("int"), unquote("raw").alias("raw_name")))
-    base = F.when(F.col("raw_name") == "", F.concat(F.lit("Unnamed: "), F.col("position").cast("string"))) \
-        .otherwise(F.col("raw_name"))
-    heads = heads.withColumn("__base", base)
-    occurrence = F.row_number().over(Window.partitionBy("file_id", "__base").orderBy("position")) - 1
-    heads = heads.withColumn("__k", occurrence)
-    name = F.when(F.col("__k") == 0, F.col("__base")).otherwise(
-        F.concat(F.col("__base"), F.lit("_"), F.col("__k").cast("string")))
-    return heads.select("file_id", "position", "raw_name", name.alias("name"))
+    heads = lines.where(F.col("line_no") == 1).dropDuplicates(["file_id", "line_no"]).select(
+        "file_id", F.transform(split_fields(clean_line("line")), unquote).alias("raw_name"))
+    both = F.arrays_zip("raw_name", unique_names(F.col("raw_name")).alias("name"))
+    return heads.select("file_id", F.posexplode(both).alias("position", "both")).select("file_id", "position", "both.raw_name", "both.name")
 
 
 # Film feed columns and their types.

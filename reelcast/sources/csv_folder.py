@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast import presets
 from reelcast.functions import null_if_token
 from reelcast.session import scratch_path
-from reelcast.sources.csv import clean_line, split_fields, unquote
+from reelcast.sources.csv import clean_line, split_fields, unique_names, unquote
 from reelcast.sources.csv_records import read_csv_records
 from reelcast.sources.tables import written
 
@@ -30,18 +30,6 @@ class CsvFolder:
     quarantine: DataFrame   # file, record, line, reason: no_header, field_count or open_quote
 
 
-def unique_names(raw: Column) -> Column:
-    """Usable names of a header: blank ones tell their position, taken ones get the first free number."""
-    named = F.transform(raw, lambda name, i: F.when(name == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(name))
-
-    def add(taken: Column, name: Column) -> Column:
-        numbered = F.transform(F.sequence(F.lit(1), F.size(taken) + 1), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
-        free = F.filter(F.concat(F.array(name), numbered), lambda n: ~F.array_contains(taken, n))
-        return F.concat(taken, F.array(F.get(free, F.lit(0))))
-
-    return F.aggregate(named, F.array().cast("array<string>"), add)
-
-
 def load_csv_folder(spark: SparkSession, folder: str, file_column: str = "file_id", na_tokens=None) -> CsvFolder:
     """Load every CSV file of a folder.
 

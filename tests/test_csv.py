@@ -44,3 +44,12 @@ def test_csv_files_round_trip(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     back = sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "out"), df.schema).collect())
     assert back == sorted(rows)
+
+
+def test_taken_header_names_get_the_first_free_number(spark):
+    from reelcast.sources.csv import repaired_header_names
+    lines = [(i, 1, line) for i, line in enumerate(["g,,g", "g,g_1,g", "g,g,g_1"])]
+    names = {}
+    for r in repaired_header_names(spark.createDataFrame(lines, "file_id bigint, line_no int, line string")).orderBy("position").collect():
+        names.setdefault(r["file_id"], []).append(r["name"])
+    assert names == {0: ["g", "Unnamed: 1", "g_1"], 1: ["g", "g_1", "g_2"], 2: ["g", "g_1", "g_1_1"]}

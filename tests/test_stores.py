@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+import shutil
 
 import pandas as pd
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
 from reelcast.operators import imputation
-from reelcast.operators.latest import latest_per_key, read_current, upsert_batch
+from reelcast.operators.latest import compact_current, latest_per_key, read_current, upsert_batch
 from reelcast.operators.timeseries import forward_fill_global, ranked_order, with_window_features
 from reelcast.plans.stores import REPORT_PREFERENCE, STORE_DAY, impute_store_features
 
@@ -78,7 +79,7 @@ def test_forward_fill_matches_a_sequential_fill(spark):
             for s in range(1, 40) for d in range(rng.randint(1, 6))]
     rows = [(1, D0, None)] + [r for r in rows if not (r[0] == 1 and r[1] == D0)]
     df = spark.createDataFrame(rows, "store_id bigint, sale_date date, sales double")
-    got = {(r[0], r[1]): r[3] for r in forward_fill_global(df, "store_id", "sale_date", "sales", "f", chunks=5).collect()}
+    got = {(r[0], r[1]): r[3] for r in forward_fill_global(df, "store_id", "sale_date", "sales", "f", part_rows=9).collect()}
     last, expect = None, {}
     for s, d, v in sorted(rows, key=lambda r: (r[0], r[1])):
         last = v if v is not None else last
@@ -115,18 +116,34 @@ def test_latest_report_wins_and_batches_merge_like_one_pass(spark, tmp_path):
     assert merged == one
 
 
-def test_compaction_keeps_the_current_rows(spark, tmp_path):
-    from reelcast.operators.latest import compact_current
+def test_compaction_loses_nothing_when_old_batches_go_and_new_ones_come(spark, tmp_path):
     t = dt.datetime(2024, 1, 2, 8)
-    batches = [[(1, D0, 1.0, 1, t)], [(1, D0, 2.0, 1, t + dt.timedelta(hours=1)), (2, D0, 3.0, None, t)]]
-    path = str(tmp_path / "current")
-    for i, b in enumerate(batches):
-        upsert_batch(spark, path, spark.createDataFrame(b, REPORTS), i, STORE_DAY, REPORT_PREFERENCE)
+    later, path = t + dt.timedelta(hours=1), str(tmp_path / "current")
     cols = ["store_id", "sale_date", "sales", "customers", "submitted_at"]
-    before = sorted(tuple(r) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, cols).collect())
-    compact_current(spark, path, STORE_DAY, REPORT_PREFERENCE, 2)
-    after = sorted(tuple(r) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, cols).collect())
-    assert before == after and len(after) == 2
+
+    def add(batch, rows):
+        upsert_batch(spark, path, spark.createDataFrame(rows, REPORTS), batch, STORE_DAY, REPORT_PREFERENCE)
+
+    def current():
+        return sorted((r[0], r[2]) for r in read_current(spark, path, STORE_DAY, REPORT_PREFERENCE, cols).collect())
+
+    add(0, [(1, D0, 1.0, 1, t)])
+    add(1, [(1, D0, 2.0, 1, later), (2, D0, 3.0, None, t)])
+    for sales in (5.0, 6.0):
+        before = current()
+        old = compact_current(spark, path, STORE_DAY, REPORT_PREFERENCE)
+        assert current() == before and old
+        for folder in old:
+            shutil.rmtree(folder.removeprefix("file:"))
+        assert current() == before
+        add(1, [(2, D0, sales, None, later + dt.timedelta(hours=sales)), (int(sales), D0, 9.0, None, t)])
+        assert current() == sorted({**dict(before), 2: sales, int(sales): 9.0}.items())
+
+
+def test_batches_merged_in_one_job_equal_one_pass(spark, small):
+    from reelcast.plans import stores
+    got, whole = stores.store_sales_current(spark, small), stores.current_store_days(spark.read.parquet(f"{small}/store_sales.parquet"))
+    assert got.columns == whole.columns and got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()
 
 
 def test_ranks_are_dense_and_in_order_with_all_columns(spark):
@@ -157,3 +174,15 @@ def test_long_quoted_fields_and_quotes_inside_fields(spark):
     fields = [r[0] for r in rows.select(split_fields("line")).collect()]
     assert fields == [["x", f'"{long}"', "z"], ["x", 'foo "a,b" bar'], ['5" disk', "b"]]
     assert rows.select(unquote(split_fields("line")[1])).first()[0] == long
+
+
+def test_the_number_of_columns_does_not_change_that_of_the_jobs(spark):
+    rows = spark.range(20_000).selectExpr("double(id) a", "double(id % 7) b", "double(pmod(xxhash64(id), 999)) c", "double(-id) d")
+    rows = rows.persist()
+    context, jobs = spark.sparkContext, {}
+    for columns in (["a"], ["a", "b", "c", "d"]):
+        context.setJobGroup(group := f"medians of {len(columns)}", group)
+        found = imputation.exact_medians(rows, columns, max_candidates=500)
+        jobs[len(columns)] = len(context.statusTracker().getJobIdsForGroup(group))
+    context.setJobGroup("", "")
+    assert found == {c: float(m) for c, m in rows.toPandas().median().items()} and jobs[4] <= jobs[1] + 2
