@@ -10,36 +10,49 @@ them without the key.
 kind      form                                                        what stays
 ========  ==========================================================  =================================
 card      13 to 19 digits, in groups or not, with a right check digit  length, groups, a right check digit
-phone     +1 (234) 567-8901, (234) 567-8901, 234-567-8901             country code, form
+phone     (234) 567-8901, 234-567-8901, 234.567.8901, each with a      country code, form
+          country code or not; +44 20 7946 0958
+account   GB82 WEST 1234 5698 7654 32 (IBAN) with right check digits   country, bank's letters, right check digits
 national  123-45-6789                                                 form
 address   four octets                                                 being an address
-date      2024-06-30, 30/06/2024, 30.06.2024 of 1800 to 2199;         form
-          06/30/2024 where no day/month is valid
+date      2024-06-30, 2024/06/30, 30/06/2024, 30.06.2024 of 1800 to    form; whether the day is beyond the 12th
+          2199; 06/30/2024 where no day/month is valid
 e-mail    name@domain                                                 being an address (at example.com)
 ========  ==========================================================  =================================
 
 Cards are looked for in rows of numbers too. A card's first group has four digits or more, the others but
-the last have three, as they are printed; shorter groups are rows of small figures.
+the last have three, as they are printed; shorter groups are rows of small figures. Ten digits in one piece are
+left alone, because nothing tells a phone number from any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.session import stable_path
+from reelcast.sources.tables import publish, published
+
 ROUNDS = 10
 # Possessive quantifiers and the characters barred before each form keep matching linear in long runs.
 EMAIL = r"(?<![\w.+%-])[\w.+%-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
 ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
-DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
-PHONE = r"(?:(?<![\w+])\+\d{1,3} )?(?<!\d)(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4}(?!\d)"
+DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d)"
+PHONE = (r"(?:(?<![\w+])\+\d{1,3}[ .-])?(?<![\d.])(?:(?:\(\d{3}\) |\d{3}-)\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4})(?!\.?\d)"
+         r"|(?<![\w+])\+\d{1,3}(?:[ .-]\d{2,5}){2,5}(?![ .-]?\d)")
+ACCOUNT = r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 NATIONAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-OTHERS = "|".join((EMAIL, ADDRESS, DATE, PHONE, NATIONAL))
+OTHERS = "|".join((EMAIL, ADDRESS, DATE, PHONE, ACCOUNT, NATIONAL))
 # Numbers in a row, 13 digits or more, none of which starts another form: cards can be anywhere among them.
-NUMBERS = rf"(?<!\d)(?=(?:\d[ -]?+){{13}})\d++(?:[ -](?!{OTHERS})\d++){{0,39}}+"
+NUMBERS = rf"(?<!\d)(?=(?:\d[ -]?+){{13}})\d++(?:[ -](?!{OTHERS})\d++)*+"
 PRIVATE = f"{OTHERS}|{NUMBERS}"
 CARD = r"^(?:\d{13,19}|\d{4,12}(?:[ -]\d{3,})*[ -]\d+)$"
 CARD_GROUPS = 6
+# Numbers in a row whose text is put together at once, so that long rows take time in proportion.
+ROW_PIECE = 40
 # Days from 1800-01-01 to 2199-12-31, as a product of the sizes of a date's two halves.
 DAYS = (773, 189)
 # Two in five days are among the first twelve of a month, so that this many turns always find another.
@@ -127,15 +140,46 @@ def _cards(found: Column, key: Column) -> Column:
             chosen = F.transform(F.slice(cards, 1, 1), added)
             return F.when(i < done["next"], done).otherwise(F.coalesce(F.get(chosen, F.lit(0)), kept))
 
-        start = F.struct(F.lit("").alias("text"), F.lit(0).alias("n"), F.lit(1).alias("next"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda done: F.struct(done["text"], done["n"]))
+        def piece(done: Column, first: Column) -> Column:
+            start = F.struct(F.lit("").alias("text"), done["n"].alias("n"), done["next"].alias("next"))
+            own = F.aggregate(F.sequence(first, F.least(first + ROW_PIECE - 1, F.size(groups))), start, step)
+            return F.transform(F.array(own), lambda new: F.struct(
+                F.concat(done["texts"], F.array(new["text"])).alias("texts"), new["n"].alias("n"), new["next"].alias("next")))[0]
+
+        start = F.struct(F.array().cast("array<string>").alias("texts"), F.lit(0).alias("n"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups), F.lit(ROW_PIECE)), start, piece,
+                           lambda done: F.struct(F.array_join(done["texts"], "").alias("text"), done["n"].alias("n")))
 
     return F.transform(F.array(F.regexp_extract_all(found, F.lit("[0-9]+[ -]?"), F.lit(0))), replaced)[0]
 
 
 def _phone(found: Column, key: Column) -> Column:
+    """The last ten digits change, or those after a country code where they are fewer."""
     digits = F.regexp_replace(found, "[^0-9]", "")
-    return _refilled(found, F.concat(F.left(digits, F.length(digits) - 10), permuted_digits(F.right(digits, F.lit(10)), key, "phone")))
+    own = F.least(F.lit(10), F.length(digits) - F.when(~found.startswith("+"), 0).when(found.rlike("^[+][17][ .-]"), 1).otherwise(2))
+    return _refilled(found, F.concat(F.left(digits, F.length(digits) - own), permuted_digits(F.right(digits, own), key, "phone")))
+
+
+def _remainder(account: Column) -> Column:
+    """What an account number leaves when divided by 97, its first four characters last and letters as 10 to 35."""
+    each = F.split(F.concat(F.substring(account, F.lit(5), F.length(account)), F.left(account, F.lit(4))), "")
+    return F.aggregate(each, F.lit(0), lambda sum_, c: F.when(c.rlike("[0-9]"), (sum_ * 10 + c.try_cast("int")) % 97).otherwise(
+        (sum_ * 100 + F.ascii(c) - 55) % 97))
+
+
+def _account(found: Column, key: Column) -> Column:
+    """A valid account number with up to 16 of its last digits changed; null for others."""
+    plain = F.replace(found, F.lit(" "))
+    digits = F.regexp_replace(F.substring(plain, F.lit(5), F.length(plain)), "[^0-9]", "")
+    own = F.least(F.lit(16), F.length(digits))
+    body = F.concat(F.left(digits, F.length(digits) - own), permuted_digits(F.right(digits, own), key, "account"))
+
+    def with_check(new: Column) -> Column:
+        zeroed = _refilled(found, F.concat(F.lit("00"), new))
+        check = F.lpad((98 - _remainder(F.replace(zeroed, F.lit(" ")))).cast("string"), 2, "0")
+        return _refilled(found, F.concat(check, new))
+
+    return F.when((_remainder(plain) == 1) & (F.length(digits) > 1), F.transform(F.array(body), with_check)[0])
 
 
 def _address(found: Column, key: Column) -> Column:
@@ -155,15 +199,15 @@ def _date(found: Column, key: Column) -> Column:
         return F.transform(F.array(pair), lambda p: F.date_add(first, (p["left"] * DAYS[1] + p["right"]).cast("int")))[0]
 
     def moved(form: str) -> Column:
-        day = F.datediff(F.try_to_timestamp(found, F.lit(form)).cast("date"), first)
-        new = another(day)
-        if form.startswith("MM"):
-            # Days up to the 12th would read as day/month, and could equal the pseudonym of such a date.
-            new = F.aggregate(F.sequence(F.lit(1), F.lit(TURNS)), new, lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(
-                another(F.datediff(d, first))))
-        return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), F.date_format(new, form))
-
-    return (F.when(found.contains("-"), moved("yyyy-MM-dd"))
+        day = F.try_to_timestamp(found, F.lit(form)).cast("date")
+        # Days beyond the 12th stay so: they alone can be written month first, and are then still read that way.
+        new = F.transform(F.array(day), lambda old: F.aggregate(
+            F.sequence(F.lit(1), F.lit(TURNS)), another(F.datediff(old, first)),
+            lambda d, _: F.when((F.dayofmonth(d) > 12) == (F.dayofmonth(old) > 12), d).otherwise(another(F.datediff(d, first)))))[0]
+        n = F.datediff(day, first)
+        return F.when((n >= 0) & (n < DAYS[0] * DAYS[1]), F.date_format(new, form))
+
+    return (F.when(found.contains("-"), moved("yyyy-MM-dd")).when(found.rlike("^[0-9]{4}/"), moved("yyyy/MM/dd"))
             .when(found.contains("/"), F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy"))).otherwise(moved("dd.MM.yyyy")))
 
 
@@ -183,6 +227,7 @@ def pseudonym(found: Column, key: Column) -> Column:
 
     return (F.when(found.contains("@"), one(_email(found, key))).when(is_a(ADDRESS), one(_address(found, key)))
             .when(is_a(DATE), one(_date(found, key))).when(is_a(PHONE), one(_phone(found, key)))
+            .when(is_a(ACCOUNT), one(_account(found, key)))
             .when(is_a(NATIONAL), one(_refilled(found, permuted_digits(F.regexp_replace(found, "-", ""), key, "national"))))
             .otherwise(_cards(found, key)))
 
@@ -190,12 +235,14 @@ def pseudonym(found: Column, key: Column) -> Column:
 def with_pseudonyms(df: DataFrame, key: str, text: str = "text", count: str | None = None) -> DataFrame:
     """Replace the personal values of each whole text; a null text stays null.
 
-    ``key`` is the secret that ties pseudonyms to values. ``count`` names a column to add with the
-    number of replaced values. Other columns and rows stay as they are.
+    ``key`` is the secret that ties pseudonyms to values; plans do not show it. ``count`` names a column to add
+    with the number of replaced values, in place of one of that name. Other columns and rows stay as they are.
     """
-    value, secret = F.col(f"`{text}`"), F.lit(key)
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
+    value, secret = F.col(f"`{text}`"), F.col("__key")
     found, new = "__found", "__new"
-    marked = df.withColumn(found, F.when(value.rlike("[0-9@]"), F.regexp_extract_all(value, F.lit(PRIVATE), F.lit(0))))
+    marked = df.withColumn("__key", df.sparkSession.createDataFrame([(key,)], "key string").scalar()).withColumn(found, F.when(value.rlike("[0-9@]"), F.regexp_extract_all(value, F.lit(PRIVATE), F.lit(0))))
     marked = marked.withColumn(new, F.transform(found, lambda f: pseudonym(f, secret)))
     pieces = F.split(value, PRIVATE, -1)
     values = F.col(f"{new}.text")
@@ -203,4 +250,18 @@ def with_pseudonyms(df: DataFrame, key: str, text: str = "text", count: str | No
     done = marked.withColumn(text, F.when(F.size(found) > 0, joined).otherwise(value))
     if count:
         done = done.withColumn(count, F.coalesce(F.aggregate(new, F.lit(0), lambda total, v: total + v["n"]), F.lit(0)))
-    return done.drop(found, new)
+    return done.drop(found, new, "__key")
+
+
+def stored_key(spark: SparkSession) -> str:
+    """The secret in the environment variable PSEUDONYM_KEY or, without it, a random one.
+
+    The random key is made once and kept in the shared folder, so that later jobs give equal pseudonyms. Who can
+    read that folder can read the key.
+    """
+    if own := os.environ.get("PSEUDONYM_KEY"):
+        return own
+    folder = stable_path(spark, "pseudonym-key")
+    if published(spark, folder) is None:
+        publish(spark, folder, secrets.token_hex(32))
+    return published(spark, folder)

@@ -16,7 +16,7 @@ from reelcast.llm.graphs import stored
 from reelcast.llm.language_id import fit_languages, with_language
 from reelcast.llm.lexical_search import index_documents, search
 from reelcast.llm.mixing import mix_report
-from reelcast.llm.pseudonyms import with_pseudonyms
+from reelcast.llm.pseudonyms import stored_key, with_pseudonyms
 from reelcast.llm.quality_rules import fit_rules, with_verdict
 from reelcast.llm.samples import use_text_batches
 from reelcast.llm.simhash import near_duplicate_classes
@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's whole text with personal values replaced, and how many were."""
     docs = read_documents(spark, sf_dir).select("doc_id", "text")
-    return with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY", "change me"), count="n_pseudonyms")
+    return with_pseudonyms(docs, key=stored_key(spark), count="n_pseudonyms")
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

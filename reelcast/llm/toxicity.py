@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -33,10 +34,11 @@ HOMOGLYPHS = dict(zip("авеікмнорстухѕјԁɡαβεικνορτυχ"
 EXCEPTIONS = ["trash can", "trash bin", "trash bag", "clown fish", "pathetic fallacy", "idiot proof", "sore loser"]
 
 PREFIXES = range(3, 13)
-# Labelled documents to learn from, and terms of the lexicon, at most.
+# Labelled documents to learn from at most.
 SAMPLE_ROWS = 20_000
-TERMS = 2_000
-CANDIDATES = 50_000
+# A term occurs in one of so many toxic documents at least. So there are no more candidates than so many times the
+# word beginnings of a document on average.
+SELDOM = 200
 BREAKS = re.compile(r"[^\w]+|_+")
 
 
@@ -84,8 +86,15 @@ def matches(folded: str, terms: tuple[str, ...], exceptions: tuple[str, ...]) ->
     if not len(machine):
         return Counter()
     found = [(end - size + 1, end, term) for end, (term, size) in machine.iter(folded)]
-    covered = [(a, b) for a, b, term in found if term < 0]
-    return Counter(t for a, b, t in found if t >= 0 and not any(x <= a and b <= y for x, y in covered))
+    # Phrases end where a word does. Overlapping ones are merged, so that each match is compared with one range.
+    starts, ends = [], []
+    for a, b in sorted((a, b) for a, b, term in found if term < 0 and folded[b + 1:b + 2] in ("", " ")):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    return Counter(t for a, b, t in found if t >= 0 and not ((i := bisect_right(starts, a)) and b <= ends[i - 1]))
 
 
 def relative(count: float, words: int) -> float:
@@ -108,8 +117,7 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", label: str = "toxic",
         if len(totals) < 2:
             return Lexicon({}, -20.0, exceptions)
         toxic = _document_counts(sample.where("label = 1"), None)
-        least = max(2, totals[1] // 200)
-        frequent = toxic.where(F.col("n") >= least).orderBy(F.desc("n"), "term").limit(CANDIDATES).collect()
+        frequent = toxic.where(F.col("n") >= max(2, totals[1] // SELDOM)).collect()
         in_toxic = {row["term"]: row["n"] for row in frequent}
         in_clean = {row["term"]: row["n"] for row in _document_counts(sample.where("label = 0"), set(in_toxic)).collect()}
         terms = _choose(in_toxic, in_clean, totals[1], totals[0])
@@ -145,7 +153,7 @@ def _choose(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean:
         shorter = max((chosen.get(term[:k], 0) for k in range(3, len(term))), default=0)
         if own >= 5 / 6 and own > shorter + 0.05:
             chosen[term] = own
-    return tuple(sorted(chosen, key=lambda t: (-toxic[t] * chosen[t], t))[:TERMS])
+    return tuple(sorted(chosen, key=lambda t: (-toxic[t] * chosen[t], t)))
 
 
 def _match_rows(df: DataFrame, terms: tuple[str, ...], exceptions: list[str]) -> DataFrame:

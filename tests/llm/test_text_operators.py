@@ -1,6 +1,7 @@
 """Corpus operators on small texts made up for these tests, against plain or library versions."""
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -133,6 +134,42 @@ def test_cards_in_any_groups_and_dates_by_month_are_replaced(spark):
     assert not any("4111" in rows[t].text for t in near) and all(int(rows[t].text[3:5]) > 12 for t in dates)
 
 
+def test_cards_anywhere_in_long_rows_of_numbers_are_replaced(spark):
+    # Card number made up for the test.
+    card = "4111 1111 1111 1111"
+    texts = [" ".join(["7"] * n) + f" {card} 7" for n in (1, 36, 39, 41, 78, 400, 20_000)]
+    rows = pseudonyms.with_pseudonyms(frame(spark, texts), "key", count="n").orderBy("doc_id").collect()
+    assert [r.n for r in rows] == [1] * len(texts) and len({r.text.replace("7 ", "", 20_000)[:4] for r in rows}) >= 1
+    assert all(len(r.text) == len(t) and card not in r.text for r, t in zip(rows, texts))
+
+
+def test_equal_values_stay_linked_in_every_form(spark):
+    # Dates, numbers and accounts made up for the test.
+    dates = ["2022-08-19", "2022/08/19", "19/08/2022", "19.08.2022", "08/19/2022"]
+    phones = ["(202) 555-0143", "202-555-0143", "202.555.0143", "+1 202 555 0143", "+1 202-555-0143"]
+    others = ["+44 20 7946 0958", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"]
+    kept = ["2025550143", "GB83 WEST 1234 5698 7654 32", "1.202.555.0143.9"]
+    texts = [*dates, *phones, *others, *kept]
+    new = [r.text for r in pseudonyms.with_pseudonyms(frame(spark, texts), "key").orderBy("doc_id").collect()]
+    y, m, d = new[0].split("-")
+    assert new[:5] == [f"{y}-{m}-{d}", f"{y}/{m}/{d}", f"{d}/{m}/{y}", f"{d}.{m}.{y}", f"{m}/{d}/{y}"] and new[0] != dates[0] and int(d) > 12
+    assert len({re.sub(r"\D", "", t)[-10:] for t in new[5:10]}) == 1 and new[5] != phones[0]
+    assert all(a != b and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", b) for a, b in zip(new[10:13], others)) and new[13:] == kept
+    for account in new[11:13]:
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_the_key_is_secret_and_stays_the_same(spark, monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    key = pseudonyms.stored_key(spark)
+    assert len(key) == 64 and pseudonyms.stored_key(spark) == key
+    plan = pseudonyms.with_pseudonyms(frame(spark), key)._jdf.queryExecution().toString()
+    assert key not in plan and "secret" not in plan
+    with pytest.raises(ValueError):
+        pseudonyms.with_pseudonyms(frame(spark), "")
+
+
 def test_toxic_terms_are_learned_and_found_in_disguise(spark):
     rows = [(i, f"plain words number {i} " + ("you dreadful oaf" if i % 4 == 0 else "you kind soul"), int(i % 4 == 0)) for i in range(200)]
     lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
@@ -143,6 +180,18 @@ def test_toxic_terms_are_learned_and_found_in_disguise(spark):
     assert not toxicity.matches(toxicity.fold("a trash can"), terms, ("trash can",)) and toxicity.matches(" trash", terms, ("trash can",))
 
 
+def test_exception_phrases_end_with_their_words_and_take_time_in_proportion():
+    terms, phrases = ("cannibal", "trash"), ("trash can", "can opener trash")
+    for text, count in (("trash can", 0), ("trash cannibal", 2), ("a trash can. trash", 1), ("trash can opener trash trash", 1)):
+        assert sum(toxicity.matches(toxicity.fold(text), terms, phrases).values()) == count, text
+    seconds = []
+    for n in (50_000, 200_000):
+        folded, start = toxicity.fold("trash can trash " * n), time.perf_counter()
+        assert toxicity.matches(folded, terms, phrases)[1] == n
+        seconds.append(time.perf_counter() - start)
+    assert seconds[1] < 10 * seconds[0]
+
+
 def test_votes_tell_poor_documents_without_labels(spark):
     good = [" ".join(f"word{chr(97 + (i * k) % 26)}{chr(97 + k % 26)}" for k in range(60)) for i in range(1, 80)]
     poor = [" ".join(f"WORD{chr(65 + (i + k) % 26)}!!" for k in range(60)) for i in range(12)]
