@@ -7,15 +7,13 @@ at most. The last stage returns token ids in place of texts.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.byte_pairs import read_ranks, with_token_ids
 from reelcast.llm.graphs import stored
 from reelcast.llm.mixing import mix_documents
-from reelcast.llm.pseudonyms import with_pseudonyms
+from reelcast.llm.pseudonyms import stored_key, with_pseudonyms
 from reelcast.llm.quality_rules import fit_rules, with_verdict
 from reelcast.llm.queries import tokenizer_file
 from reelcast.llm.samples import use_text_batches
@@ -42,7 +40,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal numbers, dates and addresses by pseudonyms."""
-    return _recounted(with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY", "change me")))
+    return _recounted(with_pseudonyms(docs, key=stored_key(spark)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
