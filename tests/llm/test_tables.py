@@ -1,5 +1,7 @@
 """Archives, mixes and embeddings on small made-up tables, against brute force."""
 
+import base64
+import hashlib
 import io
 
 import numpy as np
@@ -15,6 +17,8 @@ def test_archives_return_every_page_and_repeat_no_payload(spark, tmp_path):
     rows = {r.page_id: r for r in web_archives.read_archives(spark, str(tmp_path / "w")).collect()}
     assert [(rows[i].record_type, rows[i].refers_to) for i in range(1, 6)] == [
         ("response", None), ("revisit", 1), ("response", None), ("revisit", 3), ("response", None)]
+    for i, _, html in pages:
+        assert rows[i].payload_digest == base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode()
     assert bytes(rows[5].payload) == b"y" * 200_000 and rows[2].payload_bytes == len("<p>é</p>".encode())
 
 
@@ -36,10 +40,22 @@ def test_permutations_cover_every_number(spark):
 def test_mix_meets_targets_and_limits(spark):
     docs = [(i, "a" if i % 3 else "b", "w " * (i % 50)) for i in range(900)] + [(900, None, "x " * 700), (901, "c", None)]
     df = spark.createDataFrame(docs, "doc_id long, source string, text string")
-    rows = mixing.mix_report(df).toPandas()
+    rows = mixing.mix_report(df).toPandas().sort_values("doc_id", ignore_index=True)
     assert len(rows) == len(docs) and (rows["taken"] <= 2 * rows["size"]).all()
     by = rows.groupby("source_size").agg(taken=("taken", "sum"), target=("target", "first"))
     assert ((by["taken"] - by["target"]).abs() <= mixing.BLOCK_WORDS).all()
+    # b (3 parts of 6) stops at twice its words, and so does each source that the excess lifts beyond that.
+    sizes = {name or "": rows.loc[[d[1] == name for d in docs], "size"].sum() for name in ("a", "b", "c", None)}
+    weights, fixed = dict(zip(["a", "b", "c", ""], [3, 1, 2, 3])), {}
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(fixed.values())
+        free = {k: rest * w / sum(weights[j] for j in weights if j not in fixed) for k, w in weights.items() if k not in fixed}
+        over = {k: 2.0 * sizes[k] for k, v in free.items() if v > 2 * sizes[k]}
+        if not over:
+            break
+        fixed |= over
+    targets = {d[1] or "": t for d, t in zip(docs, rows["target"])}
+    assert targets == pytest.approx(fixed | free)
     assert abs(by["target"].sum() - 1.5 * rows["size"].sum()) < 1e-6
     assert mixing.mix_report(df.limit(0)).count() == 0
 
@@ -73,6 +89,11 @@ def test_vector_classes_equal_brute_force(spark):
     close = (unit @ unit.T >= 0.98) & (kinds[:, None] == kinds)
     np.fill_diagonal(close, False)
     assert [got[i].n_links for i in ids] == close.sum(axis=1).tolist()
+    lowest, before = np.array(ids), None
+    while before is None or (lowest != before).any():
+        before = lowest
+        lowest = np.minimum(before, np.where(close, before, before.max()).min(axis=1))
+    assert [(got[i].component_id, got[i].kept) for i in ids] == [(low, low == i) for i, low in zip(ids, lowest.tolist())]
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in (900, 901, 902, 903))
 
 

@@ -39,7 +39,10 @@ def test_token_files_round_trip_in_any_order_and_notice_damage(spark, tmp_path):
     mixed = {r.doc_id: r for r in token_files.read_token_files(spark, str(tmp_path / "files"), shuffle_seed=1).collect()}
     assert rows == mixed and [*sorted(rows)] == [*range(len(TEXTS))]
     assert [rows[i].start for i in range(len(TEXTS))] == [sum(rows[k].n_tokens for k in range(i)) for i in range(len(TEXTS))]
-    assert np.frombuffer(rows[0].token_ids, "<u4").tolist() == [2]
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    assert [np.frombuffer(rows[i].token_ids, "<u4").tolist() for i in rows] == [
+        [*library.encode(TEXTS[i] or "", add_special_tokens=False).ids, 2] for i in rows]
     record = bytearray(token_files.frame(b"data"))
     record[13] ^= 1
     with pytest.raises(ValueError):
@@ -63,6 +66,15 @@ def test_statistics_equal_a_plain_count(spark):
     assert [[r[c] for c in quality_rules.COUNTS] for r in rows] == [plain_statistics(t) for t in TEXTS]
 
 
+def test_documents_beyond_the_fixed_limits_are_dropped(spark):
+    texts = [*TEXTS, " ".join(f"word{i}" for i in range(19)), " ".join(f"word{i}" for i in range(20)), "a b c d e f g h i j " * 4]
+    trees = quality_rules.fit_rules(frame(spark, texts).withColumn("quality", F.lit(None).cast("int")))
+    rows = quality_rules.with_verdict(frame(spark, texts), trees).orderBy("doc_id").collect()
+    for row, text in zip(rows, texts, strict=True):
+        words, _, _, _, repeated = plain_statistics(text)
+        assert row.base_failed == (words < 20 or 100 * repeated > 30 * words) and row.kept == (not row.base_failed)
+
+
 def test_tree_scores_follow_their_constraints():
     from reelcast.llm.boosted_trees import fit
     random = np.random.default_rng(0)
@@ -88,10 +100,11 @@ def test_near_duplicate_classes_equal_all_comparisons(spark):
     got = {r.doc_id: r for r in near_duplicate_classes(frame(spark, texts)).collect()}
     prints = [fingerprint(t) for t in texts]
     assert [got[i].fingerprint for i in range(len(texts))] == [f"{p:016x}" for p in prints]
-    for i, a in enumerate(prints):
-        for j, b in enumerate(prints):
-            if (a ^ b).bit_count() <= 2:
-                assert got[i].component_id == got[j].component_id
+    lowest, before = [*range(len(prints))], None
+    while lowest != before:
+        before = lowest
+        lowest = [min(before[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= 2) for a in prints]
+    assert [got[i].component_id for i in range(len(prints))] == lowest and len(set(lowest)) > 3
     kept = {r.doc_id for r in drop_near_duplicates(frame(spark, texts)).collect()}
     assert kept == {r.component_id for r in got.values()}
 
