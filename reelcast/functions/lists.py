@@ -33,3 +33,9 @@ def list_slot(text, i: int, sep: str = ", ", guard: str = ",") -> Column:
     n_guard = F.length(t) - F.length(F.replace(t, F.lit(guard), F.lit("")))
     return F.when(n_guard >= i - 1,
                   F.coalesce(F.split_part(t, F.lit(sep), F.lit(i)), F.lit(""))).otherwise(F.lit(""))
+
+
+def genres_in(text) -> Column:
+    """The different genres of a comma-separated list, in lower case and without blanks around; null text has none."""
+    names = F.transform(F.split(F.coalesce(_col(text), F.lit("")), ","), lambda g: F.lower(F.regexp_replace(g, r"(?U)^\s+|\s+$", "")))
+    return F.array_distinct(F.filter(names, lambda g: g != ""))

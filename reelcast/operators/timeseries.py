@@ -43,7 +43,7 @@ def with_window_features(df: DataFrame, key: str = "store_id", order: str = "sal
     return df.withColumns(cols)
 
 
-def _in_sorted_parts(df: DataFrame, sort_cols, parts: int) -> DataFrame:
+def in_sorted_parts(df: DataFrame, sort_cols, parts: int) -> DataFrame:
     """The rows sorted over ``parts`` ranges of ``sort_cols`` (nulls last), with __part and, ascending in it, __place.
 
     They are written once and read from there, because a second sort could cut the ranges at other places.
@@ -61,7 +61,7 @@ def ranked_order(df: DataFrame, sort_cols, rank_col: str = "rank", partitions: i
     partition) counts are the only thing gathered. Rows equal in every sort column may take their
     positions in any order.
     """
-    sorted_df = _in_sorted_parts(df, sort_cols, partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sorted_df = in_sorted_parts(df, sort_cols, partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__first"))
     # One row per partition: a bounded table, safe to order in one task and broadcast.
     offsets = sizes.select("__part", "__first", (F.sum("__n").over(
@@ -78,7 +78,7 @@ def forward_fill_global(df: DataFrame, key: str, order: str, value: str, out: st
     span several tasks and none grows with the table. Each range is filled by itself, and its last
     non-null value is carried into the ranges after it through a table with one row per range.
     """
-    parts = _in_sorted_parts(df, [key, order], max(1, -(-df.count() // part_rows)))
+    parts = in_sorted_parts(df, [key, order], max(1, -(-df.count() // part_rows)))
     filled = F.last(value, ignorenulls=True).over(
         Window.partitionBy("__part").orderBy("__place").rowsBetween(Window.unboundedPreceding, 0))
     tails = parts.groupBy("__part").agg(F.max(F.when(F.col(value).isNotNull(), F.struct("__place", F.col(value).alias("value")))).alias("tail"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelcast import presets
 from reelcast.functions import band_index, band_label, parse_ymd
+from reelcast.operators.drift import measure_drift
 from reelcast.operators.modeling import ForestSetting, fit_forest
 from reelcast.operators.profiles import top_n_per_group
 from reelcast.plans import films as steps
@@ -71,14 +72,14 @@ def profiles_before_days(asked: DataFrame, history: DataFrame) -> DataFrame:
         *PERSON, F.date_from_unix_date("day").alias("release_date"), *presets.PROFILE_MEASURES)
 
 
-def profiles_at_release(films: DataFrame, history: DataFrame) -> DataFrame:
-    """film_id and the profiles of its four roles before its release.
+def profiles_at_release(films: DataFrame, history: DataFrame, keys=("film_id",)) -> DataFrame:
+    """film_id (or the ``keys``, of it and release_date) and the profiles of its four roles before its release.
 
     ``films`` has film_id, a parsed release_date, cast and director; ``history`` is clean films.
     """
     asked = steps.role_rows(steps.with_cast_slots(films), ["film_id", "release_date"])
     found = profiles_before_days(asked, steps.role_rows(steps.with_cast_slots(history)))
-    return asked.join(found, [*PERSON, "release_date"]).groupBy("film_id").agg(
+    return asked.join(found, [*PERSON, "release_date"]).groupBy(*keys).agg(
         *[F.max(F.when(F.col("role") == role, F.col(m))).alias(f"{role}_{m}")
           for role in presets.ROLES for m in presets.PROFILE_MEASURES])
 
@@ -95,6 +96,18 @@ def profiles_before_release(spark: SparkSession, root: str) -> DataFrame:
     return profiles_at_release(*_films(spark, root))
 
 
+def film_feature_drift(spark: SparkSession, root: str, as_of: dt.date = presets.DEFAULT_AS_OF, days: int = 365) -> DataFrame:
+    """How far the cast and director records of the last ``days`` days' films differ from those of earlier films.
+
+    Money measures are compared in whole units. A large distance tells that the band model needs retraining.
+    """
+    films, clean = _films(spark, root)
+    records = profiles_at_release(films.where(F.col("release_date") <= F.lit(as_of)), clean, ["film_id", "release_date"])
+    money = set(presets.scaled_columns())
+    measures = {c: F.round(c) if c in money else F.col(c) for c in PROFILE_COLUMNS}
+    return measure_drift(records, measures, F.col("release_date") > F.lit(as_of - dt.timedelta(days)))
+
+
 def forecast_rows(films: DataFrame, history: DataFrame, keep=()) -> DataFrame:
     """film_id, the features of a forecast and the ``keep`` columns; films with missing measures stay in."""
     dated = films.withColumns({"month_of_year": F.month("release_date"), "day_of_month": F.dayofmonth("release_date")})

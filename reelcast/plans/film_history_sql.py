@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for films' profiles before their release."""
+"""Reference SQL (DuckDB dialect) for films' profiles before their release and their drift."""
 
 from reelcast import presets
 from reelcast.plans.film_sql import ROLE_ROWS_SQL
@@ -34,3 +34,23 @@ WITH dated AS (
 )
 SELECT film_id, {_BY_ROLE} FROM measured GROUP BY film_id
 """
+
+_MEASURES = [f"{r}_{m}" for r in presets.ROLES for m in presets.PROFILE_MEASURES]
+_VALUES = ", ".join(f"CAST({f'round({m})' if m in presets.scaled_columns() else m} AS DOUBLE)" for m in _MEASURES)
+
+FILM_FEATURE_DRIFT_SQL = f"""
+WITH dated AS (
+  SELECT film_id, CAST(try_strptime(release_date, '%Y-%m-%d') AS DATE) AS release_date FROM films
+), long AS (
+  SELECT release_date > DATE '2024-06-30' - 365 AS recent, unnest({_MEASURES}) AS measure, unnest([{_VALUES}]) AS value
+  FROM ({PROFILES_BEFORE_RELEASE_SQL}) p JOIN dated USING (film_id) WHERE release_date <= DATE '2024-06-30'
+), shares AS (
+  SELECT measure, count(*) FILTER (WHERE NOT recent) OVER upto / nullif(count(*) FILTER (WHERE NOT recent) OVER whole, 0) AS earlier,
+         count(*) FILTER (WHERE recent) OVER upto / nullif(count(*) FILTER (WHERE recent) OVER whole, 0) AS recent
+  FROM long WHERE value IS NOT NULL WINDOW upto AS (PARTITION BY measure ORDER BY value), whole AS (PARTITION BY measure)
+)
+SELECT measure, avg(CAST(value IS NULL AS INTEGER)) FILTER (WHERE NOT recent) AS earlier_nulls,
+       avg(CAST(value IS NULL AS INTEGER)) FILTER (WHERE recent) AS recent_nulls,
+       (SELECT max(abs(s.earlier - s.recent)) FROM shares s WHERE s.measure = long.measure) AS distance
+FROM long GROUP BY measure
+"""
