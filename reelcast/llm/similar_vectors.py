@@ -2,8 +2,9 @@
 
 Vectors of a label are dealt to the shards of their nearest pivots, several each, and every shard gets
 a small neighbour graph. A vector's lists from all its shards are united, and each vector then searches
-its nearest shard for all others in range. Shards have a bounded size: one that grows too large, say
-by a great many copies, is split into blocks and searched block by block. A sample compared with all
+its nearest shard for all others in range. Shards have a bounded size: one that grows too large is dealt
+again to pivots of its own, so that their number follows the table. What pivots cannot part, say a great
+many near copies, is split into blocks and searched block by block. A sample compared with all
 vectors measures the recall; if it is too low, the work is repeated with more overlap.
 """
 
@@ -15,14 +16,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from reelcast.llm.flat_graph import build, range_search
 from reelcast.llm.graphs import connected_components, stored
 
 SHARD_ROWS = 1500
 BLOCK_ROWS = 2048
-# Pivots are a sample of the vectors and shared with all tasks, so their number is bounded.
+# Pivots sampled at once, for the whole table or for a shard that is dealt again, are held by single tasks.
 PIVOTS = 2048
+# Times that large shards are dealt again; each time allows about a thousand times as many vectors.
+FINER = 2
+# Rows of a shard that one task deals again.
+DEALT_ROWS = 20_000
 # Pivots nearer than this would cut a group of near copies in two.
 APART = 0.9
 # Vectors compared with all others: so many without links, with some, and with more than CROWD.
@@ -36,17 +42,26 @@ def unit_rows(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _apart(units: np.ndarray) -> np.ndarray:
+    """Those of the first half that are well separated."""
+    kept: list[int] = []
+    for i, unit in enumerate(units[:max(1, len(units) // 2)]):
+        if not kept or (units[kept] @ unit).max() < APART:
+            kept.append(i)
+    return units[kept]
+
+
+def _nearest(units: np.ndarray, pivots: np.ndarray, overlap: int) -> np.ndarray:
+    return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :overlap]
+
+
 def _pivots(vectors: DataFrame, total: int) -> dict[tuple, np.ndarray]:
     """Well separated vectors of each label, for about one in ``SHARD_ROWS`` rows."""
     wanted = min(PIVOTS, 4 * total // SHARD_ROWS)
     chosen = vectors.orderBy(F.xxhash64("rep_id"), "rep_id").limit(wanted).select("label", "size", "vector").toPandas()
     found: dict[tuple, np.ndarray] = {}
     for key, rows in chosen.groupby(["label", "size"]):
-        units, kept = unit_rows(rows["vector"]), []
-        for i, unit in enumerate(units[:max(1, len(units) // 2)]):
-            if all(unit @ units[k] < APART for k in kept):
-                kept.append(i)
-        found[(str(key[0]), int(key[1]))] = units[kept]
+        found[(str(key[0]), int(key[1]))] = _apart(unit_rows(rows["vector"]))
     return found
 
 
@@ -59,16 +74,54 @@ def _dealt(vectors: DataFrame, pivots: dict[tuple, np.ndarray], overlap: int) ->
         out = pd.Series([[0]] * len(vector), index=vector.index)
         for key, rows in vector.groupby([label.astype(str), vector.map(len)]):
             if (own := shared.value.get((key[0], int(key[1])))) is not None:
-                order = np.argsort(-(unit_rows(rows) @ own.T), axis=1, kind="stable")[:, :overlap]
-                out.loc[rows.index] = pd.Series([*order], index=rows.index)
+                out.loc[rows.index] = pd.Series([*_nearest(unit_rows(rows), own, overlap)], index=rows.index)
         return out
 
     shards = vectors.select("*", F.posexplode(nearest(F.col("label").cast("string"), "vector")).alias("turn", "shard"))
-    shards = stored(shards.withColumn("home", F.col("turn") == 0).drop("turn"), "vectors")
+    shards = shards.withColumns({"home": F.col("turn") == 0, "shard": F.col("shard").cast("string")}).drop("turn")
+    shards = _dealt_again(stored(shards, "vectors"), overlap)
     blocks = shards.groupBy(*SHARD).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     return shards.join(blocks, SHARD).withColumn("block", F.pmod(F.xxhash64("rep_id"), F.col("blocks")))
 
 
+def _dealt_again(shards: DataFrame, overlap: int) -> DataFrame:
+    """The same vectors, with those of large shards dealt to smaller ones around pivots from their own shard."""
+    for _ in range(FINER):
+        large = shards.groupBy(*SHARD).agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_ROWS)
+        # Vectors in hash order: the first ones are the sample.
+        place = F.xxhash64("rep_id", F.lit(2)) / F.lit(2.0**64) + 0.5
+        sample = shards.join(large, SHARD).where(place < F.least(F.lit(4 / SHARD_ROWS), F.lit(PIVOTS) / F.col("n")))
+
+        def choose(rows: pd.DataFrame) -> pd.DataFrame:
+            pivots = _apart(unit_rows(rows.sort_values("rep_id")["vector"]))
+            # Few pivots would send most vectors to most of them.
+            own = rows[[*SHARD, "n"]].head(1 if len(pivots) >= 4 * overlap else 0)
+            return own.assign(pivots=pd.Series([pivots.ravel()] * len(own), own.index, object))
+
+        keys = sample.select(*SHARD, "n").schema
+        pivots = stored(sample.groupBy(*SHARD).applyInPandas(choose, keys.add("pivots", ArrayType(DoubleType()))), "vectors")
+        if pivots.isEmpty():
+            break
+        parts = F.ceil(F.col("n") / DEALT_ROWS)
+        counted = pivots.select(*SHARD, "n")
+        members = shards.join(counted, SHARD).withColumn("part", F.pmod(F.xxhash64("rep_id", F.lit(3)), parts)).drop("n")
+        dealers = pivots.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("n")
+
+        def deal(rows: pd.DataFrame, dealer: pd.DataFrame) -> pd.DataFrame:
+            if rows.empty:
+                return rows.drop(columns="part")
+            units = unit_rows(rows["vector"])
+            near = _nearest(units, np.asarray(dealer["pivots"].iloc[0]).reshape(-1, units.shape[1]), overlap)
+            out = rows.drop(columns="part").loc[rows.index.repeat(near.shape[1])]
+            out["shard"] = out["shard"] + "/" + near.ravel().astype(str)
+            out["home"] &= np.tile(np.arange(near.shape[1]) == 0, len(rows))
+            return out
+
+        again = members.groupBy(*SHARD, "part").cogroup(dealers.groupBy(*SHARD, "part")).applyInPandas(deal, members.drop("part").schema)
+        shards = stored(shards.join(counted, SHARD, "left_anti").unionByName(again), "vectors")
+    return shards
+
+
 def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("rep_id")
     ids, graph = rows["rep_id"].to_numpy(), build(unit_rows(rows["vector"]).astype(np.float32))

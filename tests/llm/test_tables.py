@@ -5,9 +5,10 @@ import hashlib
 import io
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from reelcast.llm import mixing, web_archives
+from reelcast.llm import mixing, similar_vectors, web_archives
 from reelcast.llm.similar_vectors import audit, link_vectors
 
 
@@ -106,3 +107,21 @@ def test_a_crowd_does_not_hide_the_lost_links_of_pairs(spark):
     for lost, recall in ((0, 1.0), (30, 0.75)):
         found = [(i, 149 if i < 150 else int(i >= 150 + lost)) for i in range(270)]
         assert audit(rows, spark.createDataFrame(found, "rep_id long, n_links long"), 0.98) == pytest.approx(recall)
+
+
+def test_large_shards_are_dealt_to_pivots_of_their_own(spark, monkeypatch):
+    """With low limits, one shard after another is dealt again; pairs stay together and each vector asks once."""
+    monkeypatch.setattr(similar_vectors, "PIVOTS", 64)
+    monkeypatch.setattr(similar_vectors, "SHARD_ROWS", 40)
+    monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", 100)
+    rng = np.random.default_rng(3)
+    first = rng.normal(size=(1500, 16))
+    vectors = np.concatenate([first, first + rng.normal(size=first.shape) * 0.01])
+    df = spark.createDataFrame(pd.DataFrame({"rep_id": range(3000), "label": 1, "size": 16, "vector": [*vectors]}))
+    pivots = similar_vectors._pivots(df, 3000)
+    dealt = similar_vectors._dealt(df, pivots, 2).toPandas()
+    assert dealt["shard"].str.contains("/").any() and dealt["blocks"].max() < 8
+    assert sorted(dealt.loc[dealt["home"], "rep_id"]) == [*range(3000)]
+    home = dealt[dealt["home"]].set_index("rep_id")["shard"]
+    places = dealt.groupby("rep_id")["shard"].agg(set)
+    assert np.mean([home[i] in places[(i + 1500) % 3000] for i in range(3000)]) > 0.95
