@@ -4,6 +4,7 @@ import datetime as dt
 import shutil
 
 from reelcast.plans.stores import current_store_days, request_feature_frame
+from reelcast.session import run_path
 from reelcast.streaming.common import folder_stream, read_batches
 from reelcast.streaming.requests import stream_request_features
 from reelcast.streaming.store_days import current_table, upsert_store_reports
@@ -140,4 +141,21 @@ def test_feed_stream_header_before_data(spark, tmp_path):
     assert [(r["file_id"], r["line_no"]) for r in read_batches(spark, f"{base}/quarantine").collect()] == [(1, 3)]
 
 
+def _batches(spark, job, root, *rest):
+    """How many micro-batches a job has taken for a table."""
+    return spark.read.text(f"{run_path(spark, job, root, *rest)}/checkpoint/commits/[0-9]*", wholetext=True).count()
+
+
+def test_profile_stream_takes_small_files_together(spark, tmp_path):
+    from reelcast import presets
+    from reelcast.streaming.profiles import entity_profile_incremental
+    from tests.fixtures import FILMS, FILM_SCHEMA, film_tables
+
+    root = str(tmp_path)
+    spark.createDataFrame(FILMS, FILM_SCHEMA).repartition(4).write.parquet(f"{root}/films.parquet")
+    film_tables(spark)[1].write.parquet(f"{root}/inflation_multipliers.parquet")
+    assert entity_profile_incremental(spark, root).where("role = 'cast_1' AND key = 'Ann'").first()["lifetime_count"] == 4
+    assert _batches(spark, "entity_profile_incremental", root, presets.DEFAULT_AS_OF) == 1
+
+
 LINES = "file_id bigint, line_no int, line string"
