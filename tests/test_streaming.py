@@ -158,4 +158,15 @@ def test_profile_stream_takes_small_files_together(spark, tmp_path):
     assert _batches(spark, "entity_profile_incremental", root, presets.DEFAULT_AS_OF) == 1
 
 
+def test_feed_stream_takes_small_files_together(spark, tmp_path):
+    from reelcast.streaming.feeds import film_feed_ingest_stream
+
+    # Feed lines made up for the test; data lines lie in other files than their header.
+    lines = [(1, 3, "b,Beta"), (1, 2, "a,Alpha"), (1, 1, "catalog_ref,title")]
+    for line in lines:
+        spark.createDataFrame([line], LINES).coalesce(1).write.mode("append").parquet(f"{tmp_path}/film_feed_lines.parquet")
+    assert {r["title"] for r in film_feed_ingest_stream(spark, str(tmp_path)).collect()} == {"Alpha", "Beta"}
+    assert _batches(spark, "film_feed_ingest_stream", str(tmp_path)) == 1
+
+
 LINES = "file_id bigint, line_no int, line string"
