@@ -169,4 +169,17 @@ def test_feed_stream_takes_small_files_together(spark, tmp_path):
     assert _batches(spark, "film_feed_ingest_stream", str(tmp_path)) == 1
 
 
+def test_request_cut_by_the_end_of_a_file_is_whole(spark, tmp_path):
+    from reelcast.streaming.requests import request_features_stream
+
+    sent = dt.datetime(2024, 5, 1)
+    lines = [(1, i + 1, 5, dt.date(2024, 4, 1) + dt.timedelta(days=i), 1, 4, 2024, "a", "b", 0, float(i), sent) for i in range(12)]
+    for part in (lines[:5], lines[5:]):
+        spark.createDataFrame(part, REQ).coalesce(1).write.mode("append").parquet(f"{tmp_path}/forecast_requests.parquet")
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    got = sorted(tuple(r) for r in request_features_stream(spark, str(tmp_path)).collect())
+    assert got == sorted(tuple(r) for r in request_feature_frame(spark.createDataFrame(lines, REQ)).collect())
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
 LINES = "file_id bigint, line_no int, line string"
