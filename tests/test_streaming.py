@@ -182,4 +182,13 @@ def test_request_cut_by_the_end_of_a_file_is_whole(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
 
 
+def test_store_stream_takes_small_files_together(spark, tmp_path):
+    from reelcast.streaming.store_days import store_sales_current_stream
+
+    rows = [(i, dt.date(2024, 1, 1), float(i), i, dt.datetime(2024, 1, 2)) for i in range(8)]
+    spark.createDataFrame(rows, REPORTS).repartition(4).write.parquet(f"{tmp_path}/store_sales.parquet")
+    assert store_sales_current_stream(spark, str(tmp_path)).count() == 8
+    assert _batches(spark, "store_sales_current_stream", str(tmp_path)) == 1
+
+
 LINES = "file_id bigint, line_no int, line string"
