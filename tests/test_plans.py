@@ -30,6 +30,17 @@ def test_profiles_limit_rows_before_their_shuffles(spark, small):
     assert "WindowGroupLimit" in plan
 
 
+def test_films_are_not_shuffled_to_their_profiles(spark, small):
+    spark.catalog.clearCache()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(film_queries.attach_profiles(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan.split("InMemoryRelation")[0]
+
+
 def test_request_features_shuffle_once(spark, small):
     spark.catalog.clearCache()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
