@@ -20,7 +20,7 @@ def test_copies_are_one_rival_and_none_of_each_other(spark):
                    3: (dt.date(2024, 3, 8), 2, 2, 1), 4: (dt.date(2024, 3, 9), 1, 1, 0)}
 
 
-@pytest.mark.parametrize("busy_films", [0, 3, 1000])
+@pytest.mark.parametrize("busy_films", [0, 3, 21, 1000])
 def test_films_of_busy_people_are_compared_whole(spark, busy_films):
     people, genres = ["ann", "bo", "cy", "dee", "eli"], ["drama", "war", "crime"]
     rows = [(i, dt.date(2020, 1, 1 + i % 9), float(i), [p for k, p in enumerate(people) if (i * 7 + 3) >> k & 1],
@@ -40,6 +40,15 @@ def test_films_of_busy_people_are_compared_whole(spark, busy_films):
     assert sorted(map(tuple, got)) == expected and len(expected) == 8
 
 
+def test_a_large_cast_of_busy_people_has_few_meeting_keys(spark):
+    people = [f"p{i:02d}" for i in range(24)]
+    rows = [(i, dt.date(2020, 1, 1), 1.0, [people[i % 24]], ["war"]) for i in range(96)] + [(96, dt.date(2020, 1, 1), 1.0, people, [])]
+    released = spark.createDataFrame(rows, "film_id long, release_date date, OpeningDay_adjusted double, people array<string>, genres array<string>")
+    upcoming = spark.createDataFrame([(900, people, ["war"])], "film_id long, people array<string>, genres array<string>")
+    got = most_similar(upcoming, released, 2, busy_films=3).orderBy("rank").collect()
+    assert [tuple(r)[2:5] for r in got] == [(96, 24 / 25, 24), (0, 2 / 25, 1)]
+
+
 @pytest.mark.parametrize("part_rows", [1, 3, 1000])
 def test_drift_is_the_same_however_values_are_spread(spark, part_rows):
     rows = [(False, float(v), None) for v in (1, 2, 3, 4)] + [(True, float(v), 1.0) for v in (3, 4, 5, 5)] + [(True, None, 1.0)]
