@@ -129,12 +129,11 @@ def ingest_feed_lines(lines: DataFrame, columns=None, na_tokens=None,
             .withColumn("__fields", split_fields("__clean"))
             .join(names, "file_id", "left"))
     fits = F.col("__names").isNotNull() & (F.size("__fields") == F.size("__names"))
-    good = data.where(fits)
+    # Each field is read once here; within the columns below, its whole expression would be repeated many times.
+    good = data.where(fits).withColumn("__values", F.transform("__fields", lambda f: null_if_token(unquote(f), na_tokens)))
     out = [F.col("file_id"), F.col("line_no")]
     for name, dtype in columns:
-        pos = F.array_position("__names", F.lit(name))
-        raw = F.when(pos > 0, F.element_at("__fields", pos.cast("int")))
-        value = null_if_token(unquote(raw), na_tokens)
+        value = F.get("__values", F.array_position("__names", F.lit(name)).cast("int") - 1)
         out.append((value if dtype == "string" else value.try_cast(dtype)).alias(name))
     rows = good.select(*out)
     quarantine = data.where(~fits).select(

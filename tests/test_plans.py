@@ -54,3 +54,8 @@ def test_request_features_shuffle_once(spark, small):
 def test_required_values_reach_the_scan(spark, small):
     plan = _plan(film_queries.film_clean(spark, small))
     assert "IsNotNull(box_office_opening_day)" in plan and "IsNotNull(cast)" in plan
+
+
+def test_feed_fields_are_unquoted_once_for_all_columns(spark, small):
+    columns = feeds.film_feed_ingest(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert "catalog_ref" in columns and "replace(" not in columns
