@@ -55,8 +55,9 @@ def profiles_before_days(asked: DataFrame, history: DataFrame) -> DataFrame:
     days = asked.select(*PERSON, F.unix_date("release_date").alias("day")).distinct().select(
         "*", F.lit(None).cast("bigint").alias("films"), F.lit(None).cast("array<double>").alias("recent"))
 
-    def films_since(start: int):
-        return F.coalesce(F.sum("films").over(series.rangeBetween(start, -1)), F.lit(0)).cast("bigint")
+    def films_until(end: int):
+        # A sum from the first day on is carried forward; one over a moving span of days would start anew for each day.
+        return F.coalesce(F.sum("films").over(series.rangeBetween(Window.unboundedPreceding, end)), F.lit(0)).cast("bigint")
 
     def mean(n: int):
         part = F.slice("recent", 1, n)
@@ -65,8 +66,8 @@ def profiles_before_days(asked: DataFrame, history: DataFrame) -> DataFrame:
     before = known.union(days).select(
         *PERSON, "day", F.col("films").isNull().alias("asked"),
         F.last("recent", ignorenulls=True).over(series.rangeBetween(Window.unboundedPreceding, -1)).alias("recent"),
-        *[films_since(1 - 365 * n).alias(f"last_{n}year_count") for n in presets.TRAILING_YEARS],
-        films_since(Window.unboundedPreceding).alias("lifetime_count")).where("asked")
+        *[(films_until(-1) - films_until(-365 * n)).alias(f"last_{n}year_count") for n in presets.TRAILING_YEARS],
+        films_until(-1).alias("lifetime_count")).where("asked")
     return before.withColumns({"last_collection": F.get("recent", F.lit(0))}
                               | {f"last_{n}_mean": mean(n) for n in presets.RECENT_NS}).select(
         *PERSON, F.date_from_unix_date("day").alias("release_date"), *presets.PROFILE_MEASURES)

@@ -1,8 +1,10 @@
 """Physical-plan checks: built-in expressions only, bounded shuffles, filters reaching the scan."""
 
+import re
+
 import pytest
 
-from reelcast.plans import evaluation, feeds, film_queries, stores
+from reelcast.plans import evaluation, feeds, film_history, film_queries, stores
 
 
 def _plan(df) -> str:
@@ -59,3 +61,8 @@ def test_required_values_reach_the_scan(spark, small):
 def test_feed_fields_are_unquoted_once_for_all_columns(spark, small):
     columns = feeds.film_feed_ingest(spark, small)._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
     assert "catalog_ref" in columns and "replace(" not in columns
+
+
+def test_counts_of_earlier_films_are_running_sums(spark, small):
+    starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", _plan(film_history.profiles_before_release(spark, small)))
+    assert starts and set(starts) == {"unboundedpreceding$()"}
