@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelcast.sources.tables import read_table
 
+# Request lines that one task unites.
+TASK_LINES = 250_000
+
 REQUEST_HISTORY_AUDIT_SQL = """
 WITH lines AS (SELECT row_number() OVER () AS line, * FROM (SELECT DISTINCT * FROM forecast_requests)),
 history AS (SELECT * FROM lines WHERE store_id IS NOT NULL AND sale_date IS NOT NULL AND sales IS NOT NULL),
@@ -36,7 +39,9 @@ def audit_history(requests: DataFrame, reports: DataFrame) -> DataFrame:
     by_day = reports.groupBy("store_id", "sale_date").agg(F.collect_set(F.struct("submitted_at", "sales", "customers")).alias("reports"))
     known = F.filter("reports", lambda r: r["submitted_at"] <= F.col("sent_at"))
     is_history = F.col("store_id").isNotNull() & F.col("sale_date").isNotNull() & F.col("sales").isNotNull()
-    lines = requests.distinct().join(by_day, ["store_id", "sale_date"], "left").withColumns(
+    # Lines lie by request before equal ones are united, in as many tasks as keep what one holds bounded.
+    tasks = -(-requests.count() // TASK_LINES) or 1
+    lines = requests.repartition(tasks, "request_id").distinct().join(by_day, ["store_id", "sale_date"], "left").withColumns(
         {"history": is_history, "known": F.when(is_history, F.coalesce(known, F.array()))})
     now = F.array_max("known")["sales"]
     same = F.coalesce(now == F.col("sales"), F.lit(False))

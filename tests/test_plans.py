@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from reelcast.plans import evaluation, feeds, film_history, film_queries, stores
+from reelcast.plans import evaluation, feeds, film_history, film_queries, request_audit, stores
 
 
 def _plan(df) -> str:
@@ -66,3 +66,8 @@ def test_feed_fields_are_unquoted_once_for_all_columns(spark, small):
 def test_counts_of_earlier_films_are_running_sums(spark, small):
     starts = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", _plan(film_history.profiles_before_release(spark, small)))
     assert starts and set(starts) == {"unboundedpreceding$()"}
+
+
+def test_request_lines_are_united_where_their_request_lies(spark, small):
+    keys = re.findall(r"Exchange hashpartitioning\((request_id[^)]*)\)", _plan(request_audit.request_history_audit(spark, small)))
+    assert keys and all(len(re.findall(r"#", k)) == 1 for k in keys)
