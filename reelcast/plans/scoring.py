@@ -32,12 +32,13 @@ def fit_sales_model(history: DataFrame, num_trees: int = 20, max_depth: int = 8,
     """Forest regressor of sales on the nine store features; category codes are part of the
     saved pipeline, and unseen categories get a code of their own."""
     numeric = [c for c in presets.STORE_FEATURES if c not in CATEGORICAL]
-    stages = [StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_idx" for c in CATEGORICAL],
-                            handleInvalid="keep", stringOrderType="alphabetAsc"),
-              VectorAssembler(inputCols=numeric + [c + "_idx" for c in CATEGORICAL], outputCol="__features"),
+    rows = history.where(F.col("sales").isNotNull()).select(*presets.STORE_FEATURES, "sales")
+    # The codes do not depend on the layout, so they are fitted before the rows are shuffled into it.
+    codes = StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_idx" for c in CATEGORICAL],
+                          handleInvalid="keep", stringOrderType="alphabetAsc").fit(rows)
+    stages = [codes, VectorAssembler(inputCols=numeric + [c + "_idx" for c in CATEGORICAL], outputCol="__features"),
               RandomForestRegressor(featuresCol="__features", labelCol="sales", predictionCol="prediction",
                                     numTrees=num_trees, maxDepth=max_depth, seed=seed)]
-    rows = history.where(F.col("sales").isNotNull()).select(*presets.STORE_FEATURES, "sales")
     return Pipeline(stages=stages).fit(training_layout(rows, rows.columns))
 
 

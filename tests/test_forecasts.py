@@ -56,3 +56,13 @@ def test_held_out_days_are_the_newest(spark, small):
     assert scoring.first_test_day(days, 0.10) == dt.date(2024, 1, 4)
     row = scoring.store_sales_forecast_accuracy(spark, small).first()
     assert 0 < row["mae"] <= row["rmse"] and row["n_test"] >= 0.15 * (row["n_test"] + row["n_train"])
+
+
+def test_category_codes_are_fitted_before_the_rows_are_laid_out(spark, monkeypatch):
+    # Sales made up for the test.
+    rows = [(i % 5, 1.0, 1.0, 2024.0, "ab"[i % 2], "x", 1.0, 1.0, 1.0, float(i)) for i in range(40)]
+    history = spark.createDataFrame(rows, scoring.presets.STORE_FEATURES + ["sales"])
+    laid_out = scoring.training_layout
+    monkeypatch.setattr(scoring, "training_layout", lambda df, columns: laid_out(df.where("StoreType = 'a'"), columns))
+    model = scoring.fit_sales_model(history, num_trees=1, max_depth=1)
+    assert [list(labels) for labels in model.stages[0].labelsArray] == [["a", "b"], ["x"]]
