@@ -111,7 +111,7 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     feats = request_feature_frame(read_table(spark, root, "forecast_requests"))
     scored = model.transform(feats).select("request_id", "line_no", F.col("prediction").cast("double"))
     path = scratch_path(spark, "score_requests")
-    write_json_records(scored, path)
+    write_json_records(scored, path, compression="gzip")
     back = read_json_records(spark, path, "request_id bigint, line_no int, prediction double")
     return back.select("request_id", "line_no", "prediction",
                        F.to_json(F.struct("request_id", "line_no", "prediction")).alias("record"))

@@ -58,6 +58,13 @@ def test_held_out_days_are_the_newest(spark, small):
     assert 0 < row["mae"] <= row["rmse"] and row["n_test"] >= 0.15 * (row["n_test"] + row["n_train"])
 
 
+def test_request_records_are_written_compressed(spark, small, monkeypatch):
+    history = scoring.fill_store_features(scoring._windowed(spark, small), {}, ["sales"]).dropna()
+    monkeypatch.setattr(scoring, "saved_sales_model", lambda *_: (scoring.fit_sales_model(history, num_trees=1, max_depth=1), {}))
+    files = scoring.score_requests(spark, small).inputFiles()
+    assert files and all(f.endswith(".json.gz") for f in files)
+
+
 def test_category_codes_are_fitted_before_the_rows_are_laid_out(spark, monkeypatch):
     # Sales made up for the test.
     rows = [(i % 5, 1.0, 1.0, 2024.0, "ab"[i % 2], "x", 1.0, 1.0, 1.0, float(i)) for i in range(40)]
