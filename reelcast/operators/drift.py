@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.operators.timeseries import PART_ROWS, in_sorted_parts
+from reelcast.sources.tables import written
 
 
 def measure_drift(df: DataFrame, measures: dict, is_new, part_rows: int = PART_ROWS) -> DataFrame:
@@ -21,6 +22,8 @@ def measure_drift(df: DataFrame, measures: dict, is_new, part_rows: int = PART_R
     values = F.array(*[F.struct(F.lit(name).alias("measure"), c.cast("double").alias("value")) for name, c in measures.items()])
     counts = df.select(is_new.alias("is_new"), F.inline(values)).groupBy("measure", "value").agg(
         F.count_if(~F.col("is_new")).alias("earlier"), F.count_if("is_new").alias("recent"))
+    # Written, because their number has to be known before they are put in ranges: ``df`` is computed once.
+    counts = written(counts, "measure_counts")
     counts = in_sorted_parts(counts, ["measure", "value"], max(1, -(-counts.count() // part_rows)))
     groups = ("earlier", "recent")
     totals = counts.groupBy("measure").agg(

@@ -69,3 +69,15 @@ def test_only_features_that_the_model_reads_matter(spark):
     assert 0.4 < got[0][3] < 0.6 and got[1][2:4] == (1.0, 0.0)
     assert got == [tuple(r) for r in permutation_importance(model, df.repartition(7), "film_id", "label", 3, 1).orderBy("rank").collect()]
     assert permutation_importance(model, df.limit(0), "film_id", "label", 3, 1).isEmpty()
+
+
+def test_drift_computes_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.range(100).selectExpr("double(id) AS a", "id % 3 = 0 AS new").mapInArrow(counted, "a double, new boolean")
+    assert measure_drift(df, {"a": F.col("a")}, F.col("new"), 10).count() == 1 and read.value == 100
