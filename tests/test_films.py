@@ -108,3 +108,13 @@ def test_duplicate_count_ignores_the_id(spark):
     films, _ = film_tables(spark, rows)
     r = duplicate_count(films, exclude=["film_id"]).collect()[0]
     assert (r["rows"], r["duplicate_rows"], r["duplicate_groups"]) == (4, 2, 1)
+
+
+def test_duplicates_are_counted_without_shuffling_whole_rows(spark):
+    rows = [("a", "bc", 0.0, [1]), ("a", "bc", -0.0, [1]), ("ab", "c", 0.0, [1]), ("a", "bc", 0.0, [2]), (None, "a", None, None),
+            ("a", None, None, None), (None, "a", None, None), ("", "a", None, None), ("-", "a", float("nan"), None), ("-", "a", float("nan"), None)]
+    df = spark.createDataFrame(rows, "x string, `y.z` string, v double, w array<int>")
+    found = duplicate_count(df)
+    assert tuple(found.first()) == (10, 3, 3)
+    shuffled = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert shuffled and not any("y.z" in line for line in shuffled)
