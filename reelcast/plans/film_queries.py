@@ -267,19 +267,19 @@ def scaler_statistics(spark: SparkSession, root: str, as_of: dt.date = AS_OF) ->
 
 # ---- the feature table and what is read from it ----------------------------------------------
 
-def film_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """The encoded and scaled film feature table."""
-    return steps.build_film_features(_films(spark, root), _inflation(spark, root), as_of)[0]
+def film_features(spark: SparkSession, root: str, as_of: dt.date = AS_OF, model_only: bool = False) -> DataFrame:
+    """The encoded and scaled film feature table, whole or with what the model input and the bands need."""
+    return steps.build_film_features(_films(spark, root), _inflation(spark, root), as_of, model_only=model_only)[0]
 
 
 def film_model_input(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """film_id, the 51 ordered model features and the band label."""
-    return steps.model_input(film_features(spark, root, as_of))
+    return steps.model_input(film_features(spark, root, as_of, model_only=True))
 
 
 def band_class_balance(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Spread of the feature rows over the target bands, the null band included."""
-    bands = (film_features(spark, root, as_of).groupBy(presets.LABEL, "band_index")
+    bands = (film_features(spark, root, as_of, model_only=True).groupBy(presets.LABEL, "band_index")
              .agg(F.count(F.lit(1)).alias("films")))
     # At most one row per band plus the null band: the total is taken over that small table.
     total = F.sum("films").over(Window.partitionBy())

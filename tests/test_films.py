@@ -65,6 +65,15 @@ def test_feature_table_drops_co_directed_films_and_bands(spark):
     assert len(steps.model_input(feats).columns) == 53
 
 
+def test_model_input_is_joined_without_names_and_titles(spark, monkeypatch):
+    monkeypatch.setattr(steps, "MAX_BROADCAST_PROFILES", 0)
+    films, infl = film_tables(spark)
+    whole, narrow = [steps.build_film_features(films, infl, AS_OF, model_only=m)[0] for m in (False, True)]
+    assert not {"title", "cast", "cast_1", "cast_2", "cast_3", "director", "language"} & set(narrow.columns)
+    for columns in (steps.model_input(whole).columns, ["film_id", "band_index", *steps.TIER_COLUMNS]):
+        assert sorted(narrow.select(columns).collect()) == sorted(whole.select(columns).collect())
+
+
 def test_slots_and_dates(spark):
     df = spark.createDataFrame([("A,B",), ("A, B,C, D",), ("",), ("Solo ",)], "c string")
     got = [tuple(r) for r in df.select(*[list_slot("c", i) for i in (1, 2, 3)]).collect()]
