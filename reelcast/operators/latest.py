@@ -4,10 +4,12 @@ The choice is a ``max`` over a struct whose fields are the preference columns fo
 remaining columns (nulls compare lowest). That makes it an associative, commutative and
 idempotent reduction:
 
-* it runs as a partial (map-side) aggregation, so a hot key costs no more than others;
 * the result does not depend on row order, and exact re-sends change nothing;
 * merging a table batch by batch gives the same rows as one pass, which is what the upsert
   helpers below rely on.
+
+Spark sorts rows by key to reduce structs. Few rows share a key, so reducing them before the shuffle as well would sort
+the whole table once more, in tasks as large as the input files. Rows are therefore shuffled first and sorted once.
 """
 
 from __future__ import annotations
@@ -21,12 +23,16 @@ from pyspark.sql import functions as F
 from reelcast.sources.tables import publish, published
 
 
-def latest_per_key(df: DataFrame, keys, prefer) -> DataFrame:
-    """One row per key: greatest ``prefer`` columns first (nulls lowest), then the rest."""
+def latest_per_key(df: DataFrame, keys, prefer, shuffle_by=()) -> DataFrame:
+    """One row per key: greatest ``prefer`` columns first (nulls lowest), then the rest.
+
+    Rows are shuffled by the keys, or as ``shuffle_by`` says: by some of the keys, which later steps on them reuse,
+    after a number of partitions if that is to be fixed.
+    """
     keys, prefer = list(keys), list(prefer)
     rest = [c for c in df.columns if c not in keys and c not in prefer]
     winner = F.max(F.struct(*[F.col(c) for c in prefer + rest])).alias("__w")
-    out = df.groupBy(*keys).agg(winner)
+    out = df.repartition(*(shuffle_by or keys)).groupBy(*keys).agg(winner)
     return out.select(*[F.col(c) if c in keys else F.col(f"__w.{c}").alias(c) for c in df.columns])
 
 

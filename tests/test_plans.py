@@ -53,6 +53,19 @@ def test_request_features_shuffle_once(spark, small):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_store_reports_are_shuffled_and_sorted_once(spark, small):
+    spark.catalog.clearCache()
+    reports = spark.read.parquet(f"{small}/store_sales.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plans = [_plan(stores.current_store_days(reports))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in plans:
+        above, below = plan.split("Exchange hashpartitioning")
+        assert "SortAggregate" in above and "Sort" not in below
+
+
 def test_required_values_reach_the_scan(spark, small):
     plan = _plan(film_queries.film_clean(spark, small))
     assert "IsNotNull(box_office_opening_day)" in plan and "IsNotNull(cast)" in plan
