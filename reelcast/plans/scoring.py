@@ -17,7 +17,7 @@ from reelcast.operators.modeling import training_layout
 from reelcast.operators.profiles import top_n_per_group
 from reelcast.operators.ranking import holdout_size
 from reelcast.plans.stores import (CATEGORY_COLUMNS, current_store_days, fill_store_features, fit_store_fills,
-                                   request_feature_frame, store_window_frame)
+                                   request_feature_frame, windowed_store_days)
 from reelcast.session import run_path, scratch_path
 from reelcast.sources.json import read_json_records, write_json_records
 from reelcast.sources.tables import read_table, written
@@ -72,7 +72,7 @@ def sales_model_dir(spark: SparkSession, root: str) -> str:
 
 
 def _windowed(spark: SparkSession, root: str) -> DataFrame:
-    return written(store_window_frame(current_store_days(read_table(spark, root, "store_sales"))), "store_windows")
+    return written(windowed_store_days(read_table(spark, root, "store_sales")), "store_windows")
 
 
 def store_model_training(spark: SparkSession, root: str) -> DataFrame:

@@ -19,11 +19,20 @@ REPORT_PREFERENCE = ["submitted_at", "sales", "customers"]
 WINDOW_COLUMNS = ["Sales_Lag1", "Sales_MA7", "Sales_MA30"]
 CALENDAR_COLUMNS = ["day_of_week", "month", "year"]
 CATEGORY_COLUMNS = ["store_type", "assortment"]
+# Reports that one task sorts, on average.
+SORTED_ROWS = 250_000
 
 
-def current_store_days(sales: DataFrame) -> DataFrame:
+def current_store_days(sales: DataFrame, shuffle_by=()) -> DataFrame:
     """One current row per (store_id, sale_date) from reports, re-sends and corrections."""
-    return latest_per_key(sales, STORE_DAY, REPORT_PREFERENCE)
+    return latest_per_key(sales, STORE_DAY, REPORT_PREFERENCE, shuffle_by)
+
+
+def windowed_store_days(sales: DataFrame) -> DataFrame:
+    """Current rows with their window features. Both steps share one shuffle by store and sort the rows there, in
+    tasks small enough to do so in memory."""
+    parts = max(sales.sparkSession.sparkContext.defaultParallelism, -(-sales.count() // SORTED_ROWS))
+    return store_window_frame(current_store_days(sales, [parts, "store_id"]))
 
 
 def store_window_frame(current: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def store_sales_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _windowed(spark, root):
-    return store_window_frame(current_store_days(_sales(spark, root)))
+    return windowed_store_days(_sales(spark, root))
 
 
 def sort_rows(spark: SparkSession, root: str) -> DataFrame:

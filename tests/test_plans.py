@@ -58,7 +58,7 @@ def test_store_reports_are_shuffled_and_sorted_once(spark, small):
     reports = spark.read.parquet(f"{small}/store_sales.parquet")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        plans = [_plan(stores.current_store_days(reports))]
+        plans = [_plan(stores.current_store_days(reports)), _plan(stores.windowed_store_days(reports))]
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     for plan in plans:
