@@ -39,8 +39,8 @@ def audit_history(requests: DataFrame, reports: DataFrame) -> DataFrame:
     by_day = reports.groupBy("store_id", "sale_date").agg(F.collect_set(F.struct("submitted_at", "sales", "customers")).alias("reports"))
     known = F.filter("reports", lambda r: r["submitted_at"] <= F.col("sent_at"))
     is_history = F.col("store_id").isNotNull() & F.col("sale_date").isNotNull() & F.col("sales").isNotNull()
-    # Lines lie by request before equal ones are united, in as many tasks as keep what one holds bounded.
-    tasks = -(-requests.count() // TASK_LINES) or 1
+    # Lines lie by request before equal ones are united, in one task a core at least and as many as keep what one holds bounded.
+    tasks = max(requests.sparkSession.sparkContext.defaultParallelism, -(-requests.count() // TASK_LINES))
     lines = requests.repartition(tasks, "request_id").distinct().join(by_day, ["store_id", "sale_date"], "left").withColumns(
         {"history": is_history, "known": F.when(is_history, F.coalesce(known, F.array()))})
     now = F.array_max("known")["sales"]
